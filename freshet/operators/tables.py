@@ -9,6 +9,7 @@ plan: the new content is first checkpointed (cutting lineage), then written.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,3 +140,32 @@ def add_surrogate_keys(df: DataFrame, order: Sequence[str], name: str, start: in
     position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), pid + 1)
     return ranged.withColumn(name, offset + position + F.lit(1))
+
+
+@contextmanager
+def session_conf(spark: SparkSession, **settings: str):
+    """Set SQL settings for the duration of a block, then restore the previous values."""
+    keys = {k.replace("__", "."): v for k, v in settings.items()}
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace exactly the partitions of ``table`` that ``df`` has rows for.
+
+    Dynamic partition overwrite: other partitions are kept. ``df`` must not
+    read ``table`` lazily (checkpoint it first), and an empty ``df`` changes
+    nothing.
+    """
+    spark = df.sparkSession
+    with session_conf(spark, spark__sql__sources__partitionOverwriteMode="dynamic"):
+        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
