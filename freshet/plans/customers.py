@@ -301,3 +301,21 @@ SELECT snapshot_date, count(*) AS total_rows,
        count(*) FILTER (WHERE email IS NULL) AS null_emails
 FROM customer_snapshots GROUP BY snapshot_date
 """
+
+
+def customer_dim_scd2_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The type-2 dimension maintained from ``customer_snapshots`` read as a
+    stream; run twice to show that a restart with nothing new changes nothing."""
+    from freshet.session import run_dir
+    from freshet.sources.tables import stream_table
+    from freshet.streaming.snapshots import SnapshotStream
+
+    snaps = _snapshots(spark, source_dir)
+    dim = new_customer_dimension(spark, snaps, "customer_dim_stream")
+    flow = SnapshotStream(dim, f"{run_dir(spark, 'customer_dim_stream')}/checkpoint")
+    for _ in range(2):
+        flow.run(stream_table(spark, source_dir, SNAPSHOTS, maxFileAge="36500d"))
+    return dim.read()
+
+
+CUSTOMER_DIM_SCD2_STREAM_SQL = CUSTOMER_DIM_SCD2_SQL
