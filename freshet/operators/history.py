@@ -135,11 +135,18 @@ class DimensionTable:
         return self.read().filter(F.col("effective_to").isNull())
 
     def max_sk(self) -> int:
-        return self.spark.table(self.table).agg(F.max(self.sk)).first()[0] or 0
+        """The largest surrogate key given so far.
+
+        Keys grow with ``effective_from`` and versions opened at the latest
+        date are still current, so the current partition holds the maximum;
+        closed history is not read.
+        """
+        return self.current().agg(F.max(self.sk)).first()[0] or 0
 
     def last_effective_date(self):
-        """The latest ``effective_from`` stored, or None for an empty dimension."""
-        return self.spark.table(self.table).agg(F.max("effective_from")).first()[0]
+        """The latest ``effective_from`` stored (None when empty), read from the
+        current partition for the same reason as :meth:`max_sk`."""
+        return self.current().agg(F.max("effective_from")).first()[0]
 
     def apply(self, snapshot: DataFrame, as_of, redo: bool = False) -> None:
         """Apply the snapshot rows of one date, rewriting two partitions in one write.
@@ -161,7 +168,11 @@ class DimensionTable:
                 .withColumn("is_current", F.lit(True)))
             snapshot = opened.select(self.key, *self.tracked).unionByName(
                 snapshot.select(self.key, *self.tracked))
-            max_sk = dim.filter(F.col("effective_from") != day).agg(F.max(self.sk)).first()[0] or 0
+            # Keys opened before ``as_of`` with the largest values are current or
+            # were closed at ``as_of``: only those two partitions are read.
+            latest_before = dim.filter((F.col("effective_to").isNull() | (F.col("effective_to") == day))
+                                       & (F.col("effective_from") != day))
+            max_sk = latest_before.agg(F.max(self.sk)).first()[0] or 0
         else:
             current, max_sk = self.current(), self.max_sk()
         written = apply_snapshot(current, snapshot, as_of, max_sk, self.key, self.tracked, self.sk)
