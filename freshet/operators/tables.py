@@ -169,3 +169,28 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     spark = df.sparkSession
     with session_conf(spark, spark__sql__sources__partitionOverwriteMode="dynamic"):
         df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+
+
+def update_matched(target: DataFrame, source: DataFrame, keys: Sequence[str], updates: dict[str, Column],
+                   condition: Column | None = None) -> DataFrame:
+    """``target`` with its rows that match ``source`` on ``keys`` updated.
+
+    Only matched rows change, so target rows without a source row pass through
+    and source rows without a target row are ignored. ``updates`` and
+    ``condition`` refer to the two sides as ``target.<col>`` and
+    ``source.<col>``; a matched row is updated when ``condition`` is true (NULL
+    counts as false). Raises ``ValueError`` when several source rows match one
+    target row, instead of letting the join multiply it.
+    """
+    repeated = (source.groupBy(*keys).count().filter(F.col("count") > 1)
+                .join(target.select(*keys).distinct(), list(keys), "left_semi"))
+    if not repeated.isEmpty():
+        raise ValueError(f"several source rows match one target row on {list(keys)}")
+    matched = (target.alias("target").join(
+        source.alias("source"), [F.col(f"target.{k}") == F.col(f"source.{k}") for k in keys], "left"))
+    hit = F.col(f"source.{keys[0]}").isNotNull()
+    if condition is not None:
+        hit = hit & F.coalesce(condition, F.lit(False))
+    return matched.select(*[
+        F.when(hit, updates[c]).otherwise(F.col(f"target.{c}")).alias(c) if c in updates else F.col(f"target.{c}")
+        for c in target.columns])
