@@ -35,7 +35,9 @@ def create_table_like(spark: SparkSession, table: str, schema: T.StructType,
     """``CREATE TABLE IF NOT EXISTS`` with the given schema, as Parquet."""
     if table_exists(spark, table):
         return
-    empty = spark.createDataFrame([], schema)
+    ordered = T.StructType([f for f in schema.fields if f.name not in partition_by]
+                           + [schema[c] for c in partition_by])
+    empty = spark.createDataFrame([], ordered)
     writer = empty.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -62,23 +64,41 @@ def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     return df.filter(~F.coalesce(predicate, F.lit(False)))
 
 
+BUCKET = "_bucket"
+
+
+def key_bucket(key: str, buckets: int) -> Column:
+    """Hash bucket of a key column, 0 .. buckets - 1."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
 def upsert_latest(spark: SparkSession, table: str, increment: DataFrame, key: str,
-                  order: Sequence[str]) -> DataFrame:
+                  order: Sequence[str], buckets: int = 64) -> DataFrame:
     """Keyed upsert: each ``key`` keeps the row that is greatest by ``order``.
 
     Matched keys take the increment's row when it is greater, new keys are
-    inserted. Because the result is a maximum, applying an increment twice (a
-    replay) changes nothing and increments may arrive in any order.
+    inserted. The table is partitioned by a hash bucket of ``key``; only the
+    buckets the increment touches are read and overwritten, so a small
+    increment rewrites a small part of a large table. Because the result is a
+    maximum, applying an increment twice (a replay) changes nothing and
+    increments may arrive in any order.
     """
     cols = increment.columns
     rest = [c for c in cols if c != key and c not in order]
     packed = F.struct(*[F.col(c) for c in list(order) + rest])
-    source = increment if not table_exists(spark, table) else \
-        spark.table(table).select(*cols).unionByName(increment)
-    merged = (source.groupBy(key).agg(F.max(packed).alias("_row"))
-              .select(key, *[F.col(f"_row.{c}").alias(c) for c in list(order) + rest])
-              .select(*cols))
-    return replace_table(spark, merged, table)
+    staged = increment.withColumn(BUCKET, key_bucket(key, buckets)).checkpoint(eager=True)
+    touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+    if not table_exists(spark, table):
+        create_table_like(spark, table, staged.schema, partition_by=[BUCKET])
+    if not touched:
+        return spark.table(table).drop(BUCKET)
+    current = spark.table(table).filter(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
+    merged = (current.unionByName(staged).groupBy(BUCKET, key).agg(F.max(packed).alias("_row"))
+              .select(key, *[F.col(f"_row.{c}").alias(c) for c in list(order) + rest], BUCKET)
+              .select(*cols, BUCKET))
+    # Cut lineage: the write replaces the partitions it was computed from.
+    overwrite_partitions(merged.checkpoint(eager=True), table)
+    return spark.table(table).drop(BUCKET)
 
 
 def append_merge_schema(spark: SparkSession, df: DataFrame, table: str) -> int:

@@ -23,16 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.operators.cdc import event_history, latest_events
-from freshet.operators.tables import session_conf
+from freshet.operators.tables import BUCKET, key_bucket, session_conf
 from freshet.streaming.runner import run_available
 
-BUCKET = "_bucket"
-
-
-def _bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
 def _overwrite_buckets(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     with session_conf(df.sparkSession, spark__sql__sources__partitionOverwriteMode="dynamic"):
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
@@ -60,7 +53,7 @@ class ChangeFlow:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = (batch.select(self.key, self.seq, *self.cols).dropDuplicates()
-                .withColumn(BUCKET, _bucket(self.key, self.buckets)))
+                .withColumn(BUCKET, key_bucket(self.key, self.buckets)))
         staged = rows.withColumn("_batch", F.lit(batch_id)).checkpoint(eager=True)
         touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
         if not touched:
@@ -75,7 +68,7 @@ class ChangeFlow:
                 incoming = incoming.unionByName(self._target_rows(touched))
             out = latest_events(incoming, self.key, self.seq, self.cols)
         # Cut lineage: the write replaces the buckets it was computed from.
-        out = out.withColumn(BUCKET, _bucket(self.key, self.buckets)).checkpoint(eager=True)
+        out = out.withColumn(BUCKET, key_bucket(self.key, self.buckets)).checkpoint(eager=True)
         _overwrite_buckets(out, self.target_path, [BUCKET])
 
     def _target_exists(self) -> bool:
