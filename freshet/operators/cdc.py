@@ -17,21 +17,62 @@ from freshet.functions.hashing import differs_from_previous
 START, END = "__START_AT", "__END_AT"
 
 
+PART = "_part"
+
+
 def event_history(events: DataFrame, key: str, seq: str, cols: Sequence[str],
-                  keep_unchanged: bool = False) -> DataFrame:
+                  keep_unchanged: bool = False, partitions: int | None = None) -> DataFrame:
     """Type-2 versions per ``key`` ordered by ``seq``; ``seq`` itself is left out.
 
     An event equal to the key's preceding event in every column of ``cols``
     (NULL equal to NULL) opens no version unless ``keep_unchanged``. Each
     version runs from its event's ``seq`` to the next version's, the last one
-    open (NULL). One shuffle on ``key``; a window partition holds one key's events.
+    open (NULL).
+
+    A key may hold a large share of all events, so keys are not windowed whole.
+    The distinct events are range-partitioned by (key, seq) -- a hot key is
+    split over several partitions in sequence order -- and checkpointed so the
+    split is fixed. ``lag`` and ``lead`` then run inside each (partition, key)
+    chunk, and chunk edges are joined with one boundary row per partition (a
+    table of at most ``partitions`` rows, broadcast): the event before a chunk
+    is the last event of the previous partition, and the version after a
+    chunk's last one is the first version of the next partition that has one.
     """
-    distinct = events.select(key, seq, *cols).dropDuplicates()
-    w = Window.partitionBy(key).orderBy(seq)
-    if not keep_unchanged:
-        distinct = (distinct.withColumn("_opens", differs_from_previous(cols, w))
-                    .filter("_opens").drop("_opens"))
-    return distinct.select(key, *cols, F.col(seq).alias(START), F.lead(seq).over(w).alias(END))
+    spark = events.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (events.select(key, seq, *cols).dropDuplicates()
+              .repartitionByRange(n, F.col(key).asc_nulls_first(), F.col(seq).asc_nulls_first())
+              .withColumn(PART, F.spark_partition_id())
+              .checkpoint(eager=True))
+    chunk = Window.partitionBy(PART, key).orderBy(seq)
+    if keep_unchanged:
+        kept = ranged
+    else:
+        # The last event of each partition, handed to the next partition.
+        last = (ranged.groupBy(PART).agg(F.max(F.struct(key, seq, *cols)).alias("_l"))
+                .select((F.col(PART) + 1).alias(PART), F.col(f"_l.{key}").alias("_prev_key"),
+                        *[F.col(f"_l.{c}").alias(f"_prev_{c}") for c in cols]))
+        lagged = ranged.select(PART, key, seq, *cols, *[F.lag(c).over(chunk).alias(f"_lag_{c}") for c in cols],
+                               (F.row_number().over(chunk) == 1).alias("_chunk_first"))
+        joined = lagged.join(F.broadcast(last), PART, "left")
+        from_before = F.col("_chunk_first") & F.coalesce(F.col("_prev_key") == F.col(key), F.lit(False))
+        first_event = F.col("_chunk_first") & ~from_before
+
+        def previous(c: str) -> Column:
+            return F.when(F.col("_chunk_first"), F.when(from_before, F.col(f"_prev_{c}"))).otherwise(F.col(f"_lag_{c}"))
+
+        opens = first_event
+        for c in cols:
+            opens = opens | ~F.col(c).eqNullSafe(previous(c))
+        kept = joined.filter(opens).select(PART, key, seq, *cols)
+    # The first version of each partition, and for each partition the first
+    # version of the next partition that has one.
+    firsts = kept.groupBy(PART).agg(F.min(F.struct(key, seq)).alias("_f"))
+    following = firsts.select(PART, F.lead("_f").over(Window.orderBy(PART)).alias("_nf"))
+    ends = kept.withColumn("_next", F.lead(seq).over(chunk)).join(F.broadcast(following), PART, "left")
+    end = F.coalesce(F.col("_next"),
+                     F.when(F.col("_nf").getField(key) == F.col(key), F.col("_nf").getField(seq)))
+    return ends.select(key, *cols, F.col(seq).alias(START), end.alias(END))
 
 
 def latest_events(events: DataFrame, key: str, seq: str, cols: Sequence[str]) -> DataFrame:

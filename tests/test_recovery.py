@@ -130,3 +130,23 @@ def test_event_history_matches_brute_force(spark, events):
     rows = sorted((tuple(r) for r in got.select("emp_id", "emp_name", "emp_location", "salary", START, END)
                    .collect()), key=str)
     assert rows == _brute_history(events)
+
+
+def test_history_of_a_hot_key_split_over_partitions(spark):
+    # One key holds most events; with 5 partitions its events span several of them.
+    base = dt.datetime(2025, 1, 1)
+    events = [(1, "A", ["Oslo", "Rome"][(i // 3) % 2], 1.0, base + dt.timedelta(hours=i)) for i in range(200)]
+    events += [(k, "B", "Pisa", None, base + dt.timedelta(hours=k)) for k in range(2, 12)]
+    df = spark.createDataFrame(events, SCHEMA)
+    cols = ["emp_name", "emp_location", "salary"]
+    for keep in (False, True):
+        got = event_history(df, "emp_id", "record_created_at", cols, keep_unchanged=keep, partitions=5)
+        rows = sorted((tuple(r) for r in got.select("emp_id", *cols, START, END).collect()), key=str)
+        if keep:
+            ordered = sorted(set(events), key=lambda e: (e[0], e[4]))
+            want = [(e[0], e[1], e[2], e[3], e[4],
+                     ordered[i + 1][4] if i + 1 < len(ordered) and ordered[i + 1][0] == e[0] else None)
+                    for i, e in enumerate(ordered)]
+            assert rows == sorted(want, key=str)
+        else:
+            assert rows == _brute_history(events)
