@@ -24,15 +24,3 @@ def rows_differ(left: str, right: str, cols: Sequence[str]) -> Column:
     for d in diffs[1:]:
         out = out | d
     return out
-
-
-def differs_from_previous(cols: Sequence[str], window) -> Column:
-    """True when any of ``cols`` differs from the previous row of ``window``.
-
-    The first row of each window partition counts as different.
-    """
-    first = F.lag(F.lit(1)).over(window).isNull()
-    out = first
-    for c in cols:
-        out = out | ~F.col(c).eqNullSafe(F.lag(F.col(c)).over(window))
-    return out

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freshet.functions.hashing import differs_from_previous
 
 START, END = "__START_AT", "__END_AT"
 
@@ -20,6 +19,62 @@ START, END = "__START_AT", "__END_AT"
 PART = "_part"
 
 
+def with_neighbours(df: DataFrame, key: str, seq: str, prev: Sequence[str] = (), nxt: Sequence[str] = (),
+                    partitions: int | None = None) -> DataFrame:
+    """``df`` with the values of each row's previous and next row of the same key by ``seq``.
+
+    Adds ``_has_prev`` and ``_prev_<c>`` for each ``c`` in ``prev``, and
+    ``_has_next`` and ``_next_<c>`` for each ``c`` in ``nxt`` (NULL when there
+    is no such row). Rows must be unique in (key, seq).
+
+    A key may hold a large share of all rows, so keys are not windowed whole:
+    rows are range-partitioned by (key, seq) -- a hot key is split over several
+    partitions in ``seq`` order -- and checkpointed so the split is fixed.
+    ``lag``/``lead`` run inside each (partition, key) chunk; at chunk edges the
+    neighbour is the last row of the nearest earlier, or the first row of the
+    nearest later, non-empty partition when it has the same key. Those come
+    from one boundary row per partition, a table of at most ``partitions``
+    rows that is broadcast.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, F.col(key).asc_nulls_first(), F.col(seq).asc_nulls_first())
+              .withColumn(PART, F.spark_partition_id())
+              .checkpoint(eager=True))
+    chunk = Window.partitionBy(PART, key).orderBy(seq)
+    edges = Window.orderBy(PART)
+    # Each partition's first and last row; the window runs over one row per partition.
+    bounds = (ranged.groupBy(PART)
+              .agg(F.max(_edge(key, seq, prev)).alias("_last"), F.min(_edge(key, seq, nxt)).alias("_first"))
+              .select(PART, F.lag("_last").over(edges).alias("_before"), F.lead("_first").over(edges).alias("_after")))
+    out = (ranged.select("*", *[F.lag(c).over(chunk).alias(f"_lag_{c}") for c in prev],
+                         *[F.lead(c).over(chunk).alias(f"_lead_{c}") for c in nxt],
+                         (F.row_number().over(chunk) == 1).alias("_chunk_first"),
+                         F.lead(F.lit(1)).over(chunk).isNull().alias("_chunk_last"))
+           .join(F.broadcast(bounds), PART, "left"))
+    before = F.col("_chunk_first") & F.coalesce(F.col("_before._k") == F.col(key), F.lit(False))
+    after = F.col("_chunk_last") & F.coalesce(F.col("_after._k") == F.col(key), F.lit(False))
+    added = [(~F.col("_chunk_first") | before).alias("_has_prev"), (~F.col("_chunk_last") | after).alias("_has_next")]
+    added += [F.when(F.col("_chunk_first"), F.when(before, F.col(f"_before._v_{c}")))
+              .otherwise(F.col(f"_lag_{c}")).alias(f"_prev_{c}") for c in prev]
+    added += [F.when(F.col("_chunk_last"), F.when(after, F.col(f"_after._v_{c}")))
+              .otherwise(F.col(f"_lead_{c}")).alias(f"_next_{c}") for c in nxt]
+    return out.select(*df.columns, *added)
+
+
+def _edge(key: str, seq: str, cols: Sequence[str]) -> Column:
+    """A boundary row as a struct ordered by (key, seq), carrying ``cols``."""
+    return F.struct(F.col(key).alias("_k"), F.col(seq).alias("_s"), *[F.col(c).alias(f"_v_{c}") for c in cols])
+
+
+def differs_from_prev(cols: Sequence[str]) -> Column:
+    """True when a row has no previous row or any of ``cols`` differs from it (NULL equal to NULL)."""
+    out = ~F.col("_has_prev")
+    for c in cols:
+        out = out | ~F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
+    return out
+
+
 def event_history(events: DataFrame, key: str, seq: str, cols: Sequence[str],
                   keep_unchanged: bool = False, partitions: int | None = None) -> DataFrame:
     """Type-2 versions per ``key`` ordered by ``seq``; ``seq`` itself is left out.
@@ -27,52 +82,15 @@ def event_history(events: DataFrame, key: str, seq: str, cols: Sequence[str],
     An event equal to the key's preceding event in every column of ``cols``
     (NULL equal to NULL) opens no version unless ``keep_unchanged``. Each
     version runs from its event's ``seq`` to the next version's, the last one
-    open (NULL).
-
-    A key may hold a large share of all events, so keys are not windowed whole.
-    The distinct events are range-partitioned by (key, seq) -- a hot key is
-    split over several partitions in sequence order -- and checkpointed so the
-    split is fixed. ``lag`` and ``lead`` then run inside each (partition, key)
-    chunk, and chunk edges are joined with one boundary row per partition (a
-    table of at most ``partitions`` rows, broadcast): the event before a chunk
-    is the last event of the previous partition, and the version after a
-    chunk's last one is the first version of the next partition that has one.
+    open (NULL). Neighbours come from :func:`with_neighbours`, so a key with a
+    large share of the events is processed by many tasks.
     """
-    spark = events.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (events.select(key, seq, *cols).dropDuplicates()
-              .repartitionByRange(n, F.col(key).asc_nulls_first(), F.col(seq).asc_nulls_first())
-              .withColumn(PART, F.spark_partition_id())
-              .checkpoint(eager=True))
-    chunk = Window.partitionBy(PART, key).orderBy(seq)
-    if keep_unchanged:
-        kept = ranged
-    else:
-        # The last event of each partition, handed to the next partition.
-        last = (ranged.groupBy(PART).agg(F.max(F.struct(key, seq, *cols)).alias("_l"))
-                .select((F.col(PART) + 1).alias(PART), F.col(f"_l.{key}").alias("_prev_key"),
-                        *[F.col(f"_l.{c}").alias(f"_prev_{c}") for c in cols]))
-        lagged = ranged.select(PART, key, seq, *cols, *[F.lag(c).over(chunk).alias(f"_lag_{c}") for c in cols],
-                               (F.row_number().over(chunk) == 1).alias("_chunk_first"))
-        joined = lagged.join(F.broadcast(last), PART, "left")
-        from_before = F.col("_chunk_first") & F.coalesce(F.col("_prev_key") == F.col(key), F.lit(False))
-        first_event = F.col("_chunk_first") & ~from_before
-
-        def previous(c: str) -> Column:
-            return F.when(F.col("_chunk_first"), F.when(from_before, F.col(f"_prev_{c}"))).otherwise(F.col(f"_lag_{c}"))
-
-        opens = first_event
-        for c in cols:
-            opens = opens | ~F.col(c).eqNullSafe(previous(c))
-        kept = joined.filter(opens).select(PART, key, seq, *cols)
-    # The first version of each partition, and for each partition the first
-    # version of the next partition that has one.
-    firsts = kept.groupBy(PART).agg(F.min(F.struct(key, seq)).alias("_f"))
-    following = firsts.select(PART, F.lead("_f").over(Window.orderBy(PART)).alias("_nf"))
-    ends = kept.withColumn("_next", F.lead(seq).over(chunk)).join(F.broadcast(following), PART, "left")
-    end = F.coalesce(F.col("_next"),
-                     F.when(F.col("_nf").getField(key) == F.col(key), F.col("_nf").getField(seq)))
-    return ends.select(key, *cols, F.col(seq).alias(START), end.alias(END))
+    kept = events.select(key, seq, *cols).dropDuplicates()
+    if not keep_unchanged:
+        kept = (with_neighbours(kept, key, seq, prev=cols, partitions=partitions)
+                .filter(differs_from_prev(cols)).select(key, seq, *cols))
+    ends = with_neighbours(kept, key, seq, nxt=[seq], partitions=partitions)
+    return ends.select(key, *cols, F.col(seq).alias(START), F.col(f"_next_{seq}").alias(END))
 
 
 def latest_events(events: DataFrame, key: str, seq: str, cols: Sequence[str]) -> DataFrame:
@@ -101,21 +119,18 @@ def history_law_violations(history: DataFrame, events: DataFrame, key: str,
     ``unchanged``: two consecutive versions with equal values; ``missing``: a
     key of ``events`` without versions.
     """
-    w = Window.partitionBy(key).orderBy(START)
     per_key = history.groupBy(key).agg(F.count_if(F.col(END).isNull()).alias("n_open"))
-    nxt = history.select(key, START, END, *cols,
-                         F.lead(START).over(w).alias("_next"),
-                         differs_from_previous(cols, w).alias("_differs"),
-                         F.row_number().over(w).alias("_pos"))
-    bad_link = nxt.filter(F.col("_next").isNotNull() & ~F.col(END).eqNullSafe(F.col("_next")))
+    nb = with_neighbours(history, key, START, prev=cols, nxt=[START])
+    nxt = F.col(f"_next_{START}")
+    bad_link = nb.filter(F.col("_has_next") & ~F.col(END).eqNullSafe(nxt))
     parts = [
         per_key.filter(F.col("n_open") == 0).select(key, F.lit("no_active").alias("violation")),
         per_key.filter(F.col("n_open") > 1).select(key, F.lit("many_active").alias("violation")),
-        bad_link.select(key, F.when(F.col(END).isNull() | (F.col(END) > F.col("_next")), "overlap")
+        bad_link.select(key, F.when(F.col(END).isNull() | (F.col(END) > nxt), "overlap")
                         .otherwise("gap").alias("violation")),
-        nxt.filter(F.col(END).isNotNull() & (F.col(END) <= F.col(START)))
+        nb.filter(F.col(END).isNotNull() & (F.col(END) <= F.col(START)))
         .select(key, F.lit("empty").alias("violation")),
-        nxt.filter((F.col("_pos") > 1) & ~F.col("_differs")).select(key, F.lit("unchanged").alias("violation")),
+        nb.filter(~differs_from_prev(cols)).select(key, F.lit("unchanged").alias("violation")),
         events.select(key).distinct().join(history.select(key).distinct(), key, "left_anti")
         .select(key, F.lit("missing").alias("violation")),
     ]

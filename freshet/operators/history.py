@@ -20,11 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from freshet.functions.hashing import differs_from_previous, record_hash, rows_differ
+from freshet.functions.hashing import record_hash, rows_differ
+from freshet.operators.cdc import END, START, event_history, with_neighbours
 from freshet.operators.tables import add_surrogate_keys, overwrite_partitions
 
 KEY = "customer_id"
@@ -61,17 +62,11 @@ def snapshot_versions(snapshots: DataFrame, key: str = KEY, tracked: Sequence[st
     A row opens a version when it differs from the key's previous snapshot row
     (NULL equal to NULL); the version ends where the key's next version starts.
     Keys missing from a snapshot are untouched, so A -> B -> A is three versions.
-    Each window partition holds one key's snapshot rows, so it is small.
+    This is the event history of the snapshot rows sequenced by date.
     """
-    rows = snapshots.select(key, *tracked, date_col).dropDuplicates()
-    w = Window.partitionBy(key).orderBy(date_col)
-    opened = rows.withColumn("_opens", differs_from_previous(tracked, w)).filter("_opens").drop("_opens")
-    return (opened
-            .withColumn("effective_from", F.col(date_col))
-            .withColumn("effective_to", F.lead(date_col).over(w))
-            .withColumn("is_current", F.col("effective_to").isNull())
-            .withColumn("record_hash", record_hash(tracked))
-            .drop(date_col))
+    versions = event_history(snapshots, key, date_col, tracked)
+    return versions.select(key, *tracked, F.col(START).alias("effective_from"), F.col(END).alias("effective_to"),
+                           F.col(END).isNull().alias("is_current"), record_hash(tracked).alias("record_hash"))
 
 
 def snapshot_history(snapshots: DataFrame, key: str = KEY, tracked: Sequence[str] = TRACKED,
@@ -203,19 +198,18 @@ def history_violations(dim: DataFrame, key: str, sk: str, start: str, end: str,
     versions; ``overlap``: the next version starts before this one ends;
     ``gap``: a closed version whose end differs from the next version's start;
     ``bad_flag``: the current flag disagrees with an open end; ``sk_repeat``:
-    a surrogate key used twice (reported under its smallest key).
+    a surrogate key used twice (reported under its smallest key). Neighbouring
+    versions come from :func:`with_neighbours`, so no key is windowed whole.
     """
     flagged = dim.withColumn("_current", current)
     per_key = flagged.groupBy(key).agg(F.count_if(F.col("_current")).alias("n_current"))
     no_cur = per_key.filter(F.col("n_current") == 0).select(key, F.lit("no_current").alias("violation"))
     many = per_key.filter(F.col("n_current") > 1).select(key, F.lit("many_current").alias("violation"))
-    w = Window.partitionBy(key).orderBy(start, *([sk] if sk else []))
-    nxt = flagged.withColumn("_next_start", F.lead(start).over(w))
-    overlap = nxt.filter(F.col("_next_start").isNotNull() &
-                         (F.col(end).isNull() | (F.col("_next_start") < F.col(end)))
-                         ).select(key, F.lit("overlap").alias("violation"))
-    gap = nxt.filter(F.col(end).isNotNull() & ~F.col(end).eqNullSafe(F.col("_next_start"))
-                     ).select(key, F.lit("gap").alias("violation"))
+    nb = with_neighbours(flagged, key, start, nxt=[start])
+    nxt = F.col(f"_next_{start}")
+    overlap = nb.filter(F.col("_has_next") & (F.col(end).isNull() | (nxt < F.col(end)))
+                        ).select(key, F.lit("overlap").alias("violation"))
+    gap = nb.filter(F.col(end).isNotNull() & ~F.col(end).eqNullSafe(nxt)).select(key, F.lit("gap").alias("violation"))
     bad_flag = flagged.filter(F.col("_current") != F.col(end).isNull()).select(
         key, F.lit("bad_flag").alias("violation"))
     parts = [no_cur, many, overlap, gap, bad_flag]

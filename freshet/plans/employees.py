@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.operators.cdc import END, START, event_history, history_law_violations, latest_events, version_at
+from freshet.operators.cdc import (END, START, event_history, history_law_violations, latest_events, version_at,
+                                   with_neighbours)
 from freshet.session import run_dir
 from freshet.sources.tables import read_table, stream_table
 from freshet.streaming.cdc import ChangeFlow
@@ -132,11 +133,10 @@ FROM employee_changes GROUP BY {KEY}, {SEQ}
 def employee_salary_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each salary change between consecutive versions, NULL counting as a value."""
     history = event_history(_changes(spark, source_dir), KEY, SEQ, COLS)
-    w = Window.partitionBy(KEY).orderBy(START)
-    return (history.select(KEY, START, "salary", F.lag("salary").over(w).alias("old_salary"),
-                           F.row_number().over(w).alias("_pos"))
-            .filter((F.col("_pos") > 1) & ~F.col("salary").eqNullSafe(F.col("old_salary")))
-            .select(KEY, F.col(START).alias("changed_at"), "old_salary", F.col("salary").alias("new_salary")))
+    nb = with_neighbours(history, KEY, START, prev=["salary"])
+    return (nb.filter(F.col("_has_prev") & ~F.col("salary").eqNullSafe(F.col("_prev_salary")))
+            .select(KEY, F.col(START).alias("changed_at"), F.col("_prev_salary").alias("old_salary"),
+                    F.col("salary").alias("new_salary")))
 
 
 EMPLOYEE_SALARY_CHANGES_SQL = f"""
