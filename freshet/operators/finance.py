@@ -198,17 +198,37 @@ class SnapshotTable:
             df = df.filter(F.col(RUN) == period)
         return df.drop("_run_id")
 
-    def write_period(self, df: DataFrame, period: int, run_id: str) -> None:
+    @property
+    def run_log(self) -> str:
+        """The table beside the snapshots recording every load decision."""
+        return f"{self.table}_runs"
+
+    def record_run(self, period: int, outcome: str, rows: int, run_id: str, latest_before: int | None) -> None:
+        """Append one row to the run log (creating it when absent)."""
+        schema = ("load_order bigint, RunPeriodFiscal int, outcome string, rows_written bigint, "
+                  "latest_before int, run_id string")
+        if not self.spark.catalog.tableExists(self.run_log):
+            self.spark.createDataFrame([], schema).write.format("parquet").saveAsTable(self.run_log)
+        order = self.spark.table(self.run_log).count() + 1
+        row = [(order, int(period), outcome, int(rows), latest_before, run_id)]
+        self.spark.createDataFrame(row, schema).write.insertInto(self.run_log)
+
+    def runs(self) -> DataFrame:
+        return self.spark.table(self.run_log)
+
+    def write_period(self, df: DataFrame, period: int, run_id: str) -> int:
         """Replace the partition ``period`` with ``df`` (static overwrite, so an
         empty ``df`` empties it). ``df`` is staged in the checkpoint folder
         first, so it may read this table and a retry restarts from the stage."""
         staged = df.withColumn("_run_id", F.lit(run_id)).checkpoint(eager=True)
+        rows = staged.count()
         view = f"_stage_{uuid.uuid4().hex}"
         staged.createOrReplaceTempView(view)
         cols = ", ".join(f"`{c}`" for c in self.spark.table(self.table).columns if c != RUN)
         self.spark.sql(f"INSERT OVERWRITE TABLE {self.table} PARTITION ({RUN} = {int(period)}) "
                        f"SELECT {cols} FROM {view}")
         self.spark.catalog.dropTempView(view)
+        return rows
 
     def drop_periods(self, periods: Sequence[int]) -> None:
         for p in periods:
@@ -220,7 +240,8 @@ def load_period(snapshots: SnapshotTable, df: DataFrame, period: int, run_id: st
 
     Absent or empty table: first load. Newer than the latest stored period:
     append. Equal: replace all rows of that period. Older: nothing is written
-    and 'skip' is returned rather than raised.
+    and 'skip' is returned rather than raised. Every decision, with the rows
+    written and the run id, is appended to the table's run log.
     """
     run_id = run_id or uuid.uuid4().hex
     snapshots.create_like(df)
@@ -232,8 +253,9 @@ def load_period(snapshots: SnapshotTable, df: DataFrame, period: int, run_id: st
     elif period == latest:
         outcome = "replace"
     else:
-        return "skip"
-    snapshots.write_period(df.select(*SNAPSHOT_COLUMNS), period, run_id)
+        outcome = "skip"
+    rows = 0 if outcome == "skip" else snapshots.write_period(df.select(*SNAPSHOT_COLUMNS), period, run_id)
+    snapshots.record_run(period, outcome, rows, run_id, latest)
     return outcome
 
 

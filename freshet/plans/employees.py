@@ -172,3 +172,43 @@ def employee_history_integrity(spark: SparkSession, source_dir: str) -> DataFram
 EMPLOYEE_HISTORY_INTEGRITY_SQL = """
 SELECT CAST(NULL AS BIGINT) AS emp_id, CAST(NULL AS VARCHAR) AS violation WHERE FALSE
 """
+
+
+def employee_location_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headcount and mean salary per location at the start of every month.
+
+    Read from the type-2 history: an employee counts at a month start t under
+    the version with __START_AT <= t < __END_AT. Each version is exploded into
+    the month starts it spans (bounded by the calendar), so the interval match
+    is a generate-and-aggregate, never a join of every version with every month.
+    Months run from the first month start after the earliest event to the first
+    month start after the latest one.
+    """
+    changes = _changes(spark, source_dir)
+    last = changes.agg(F.max(SEQ)).first()[0]
+    if last is None:
+        return spark.createDataFrame([], "month_start date, emp_location string, employees bigint, avg_salary double")
+    history = event_history(changes, KEY, SEQ, COLS)
+    horizon = F.add_months(F.trunc(F.lit(last.isoformat(sep=" ")).cast("timestamp_ntz"), "MM"), 1)
+    first = F.trunc(F.col(START), "MM")
+    until = F.coalesce(F.col(END), horizon.cast("timestamp_ntz"))
+    months = F.sequence(first, F.trunc(until, "MM"), F.expr("INTERVAL 1 MONTH"))
+    spans = (history.select(KEY, "emp_location", "salary", START, END, F.explode(months).alias("month_start"))
+             .filter((F.col("month_start").cast("timestamp_ntz") >= F.col(START))
+                     & (F.col(END).isNull() | (F.col("month_start").cast("timestamp_ntz") < F.col(END)))
+                     & (F.col("month_start") <= horizon)))
+    return spans.groupBy("month_start", "emp_location").agg(F.count(F.lit(1)).alias("employees"),
+                                                           F.avg("salary").alias("avg_salary"))
+
+
+EMPLOYEE_LOCATION_HISTORY_SQL = f"""
+WITH {_EVENTS_CTE},
+bounds AS (SELECT date_trunc('month', min({SEQ})) AS lo,
+                  date_trunc('month', max({SEQ})) + INTERVAL 1 MONTH AS hi FROM employee_changes),
+months AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month_start FROM bounds)
+SELECT m.month_start, h.emp_location, count(*) AS employees, avg(h.salary) AS avg_salary
+FROM months m JOIN hist h
+  ON CAST(m.month_start AS TIMESTAMP) >= h.__START_AT
+ AND (h.__END_AT IS NULL OR CAST(m.month_start AS TIMESTAMP) < h.__END_AT)
+GROUP BY ALL
+"""

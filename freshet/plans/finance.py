@@ -80,6 +80,17 @@ def period_load_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_sequence(spark, source_dir).read().select(*SNAPSHOT_COLUMNS)
 
 
+def finance_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every load decision of the load sequence: order, period, outcome, rows written.
+
+    Audits the monthly loads: a skipped older period writes nothing, a rerun
+    of the latest period replaces it, and the row counts show what each run
+    stored. The run ids recorded with them are left out here.
+    """
+    snapshots = load_sequence(spark, source_dir, "finance_run_log")
+    return snapshots.runs().select("load_order", RUN, "outcome", "rows_written", "latest_before")
+
+
 def period_retention(spark: SparkSession, source_dir: str, months: int = RETENTION_MONTHS) -> DataFrame:
     """The loaded snapshot table after retention, applied twice."""
     snapshots = load_sequence(spark, source_dir, "period_retention")
@@ -371,3 +382,24 @@ SELECT RunPeriodFiscal, FiscalPeriodId, OrgChannel, sum(GSV_USD) AS gsv_usd, sum
        count(*) FILTER (WHERE {RATE} IS NULL OR {RATE} = 0) AS unconverted_rows
 FROM usd GROUP BY ALL
 """
+
+FINANCE_RUN_LOG_SQL = f"""
+WITH {STAR_CTE},
+periods AS (SELECT DISTINCT extract_period AS p FROM ledger_entries),
+n AS (SELECT count(*) AS c, max(p) AS last FROM periods),
+loads AS (
+  SELECT row_number() OVER (ORDER BY p) AS load_order, p FROM periods
+  UNION ALL SELECT n.c + 1, 202510 FROM n WHERE 202510 IN (SELECT p FROM periods)
+  UNION ALL SELECT n.c + 1 + (202510 IN (SELECT p FROM periods))::INT, n.last FROM n),
+decided AS (
+  SELECT l.load_order, l.p,
+         (SELECT max(e.p) FROM loads e WHERE e.load_order < l.load_order) AS latest_before
+  FROM loads l),
+rowcounts AS (SELECT RunPeriodFiscal AS p, count(*) AS c FROM usd GROUP BY 1)
+SELECT CAST(d.load_order AS BIGINT) AS load_order, CAST(d.p AS INTEGER) AS RunPeriodFiscal,
+       CASE WHEN d.latest_before IS NULL THEN 'first_load' WHEN d.p > d.latest_before THEN 'append'
+            WHEN d.p = d.latest_before THEN 'replace' ELSE 'skip' END AS outcome,
+       CAST(CASE WHEN d.p < d.latest_before THEN 0 ELSE coalesce(r.c, 0) END AS BIGINT) AS rows_written,
+       CAST(d.latest_before AS INTEGER) AS latest_before
+FROM decided d LEFT JOIN rowcounts r ON r.p = d.p
+"""

@@ -19,6 +19,7 @@ CASES = [
     (em.employee_salary_changes, em.EMPLOYEE_SALARY_CHANGES_SQL),
     (em.location_headcount, em.LOCATION_HEADCOUNT_SQL),
     (em.employee_history_integrity, em.EMPLOYEE_HISTORY_INTEGRITY_SQL),
+    (em.employee_location_history, em.EMPLOYEE_LOCATION_HISTORY_SQL),
 ]
 
 

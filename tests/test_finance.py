@@ -20,6 +20,7 @@ CASES = [
     (fi.forecast_accuracy, fi.FORECAST_ACCURACY_SQL),
     (fi.channel_gsv_usd_trend, fi.CHANNEL_GSV_USD_TREND_SQL),
     (fi.reconcile_rate_split_audit, fi.RECONCILE_RATE_SPLIT_AUDIT_SQL),
+    (fi.finance_run_log, fi.FINANCE_RUN_LOG_SQL),
 ]
 
 
