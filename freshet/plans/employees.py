@@ -175,7 +175,7 @@ SELECT CAST(NULL AS BIGINT) AS emp_id, CAST(NULL AS VARCHAR) AS violation WHERE
 
 
 def employee_location_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Headcount and mean salary per location at the start of every month.
+    """Headcount and salary total per location at the start of every month.
 
     Read from the type-2 history: an employee counts at a month start t under
     the version with __START_AT <= t < __END_AT. Each version is exploded into
@@ -187,7 +187,8 @@ def employee_location_history(spark: SparkSession, source_dir: str) -> DataFrame
     changes = _changes(spark, source_dir)
     last = changes.agg(F.max(SEQ)).first()[0]
     if last is None:
-        return spark.createDataFrame([], "month_start date, emp_location string, employees bigint, avg_salary double")
+        return spark.createDataFrame([], "month_start date, emp_location string, employees bigint, "
+                                         "salaried_employees bigint, salary_total decimal(28,2)")
     history = event_history(changes, KEY, SEQ, COLS)
     horizon = F.add_months(F.trunc(F.lit(last.isoformat(sep=" ")).cast("timestamp_ntz"), "MM"), 1)
     first = F.trunc(F.col(START), "MM")
@@ -197,8 +198,10 @@ def employee_location_history(spark: SparkSession, source_dir: str) -> DataFrame
              .filter((F.col("month_start").cast("timestamp_ntz") >= F.col(START))
                      & (F.col(END).isNull() | (F.col("month_start").cast("timestamp_ntz") < F.col(END)))
                      & (F.col("month_start") <= horizon)))
-    return spans.groupBy("month_start", "emp_location").agg(F.count(F.lit(1)).alias("employees"),
-                                                           F.avg("salary").alias("avg_salary"))
+    # Salaries are amounts in cents: summing them as decimals keeps totals exact.
+    return spans.groupBy("month_start", "emp_location").agg(
+        F.count(F.lit(1)).alias("employees"), F.count("salary").alias("salaried_employees"),
+        F.sum(F.col("salary").cast("decimal(18,2)")).cast("decimal(28,2)").alias("salary_total"))
 
 
 EMPLOYEE_LOCATION_HISTORY_SQL = f"""
@@ -206,7 +209,8 @@ WITH {_EVENTS_CTE},
 bounds AS (SELECT date_trunc('month', min({SEQ})) AS lo,
                   date_trunc('month', max({SEQ})) + INTERVAL 1 MONTH AS hi FROM employee_changes),
 months AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month_start FROM bounds)
-SELECT m.month_start, h.emp_location, count(*) AS employees, avg(h.salary) AS avg_salary
+SELECT m.month_start, h.emp_location, count(*) AS employees, count(h.salary) AS salaried_employees,
+       CAST(sum(CAST(h.salary AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS salary_total
 FROM months m JOIN hist h
   ON CAST(m.month_start AS TIMESTAMP) >= h.__START_AT
  AND (h.__END_AT IS NULL OR CAST(m.month_start AS TIMESTAMP) < h.__END_AT)

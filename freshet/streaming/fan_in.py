@@ -41,7 +41,7 @@ class FanInTarget:
         if flow not in self.flows:
             raise ValueError(f"undeclared flow {flow!r}")
         append_available(stream.select(*self.schema.fieldNames()), self.flow_path(flow),
-                         f"{self.root}/_checkpoints/{flow}", name=None)
+                         f"{self.root}/_checkpoints/{flow}", name=f"fan_in_{flow}")
 
     def read(self) -> DataFrame:
         parts = [self.spark.read.schema(self.schema).parquet(self.flow_path(f)) for f in self.flows]
