@@ -2,8 +2,9 @@
 
 Two equivalent ways to build it:
 
-* :func:`snapshot_versions` replays every snapshot at once with windows per key
-  (one shuffle on the key); used by reports over the whole history.
+* :func:`snapshot_versions` replays every snapshot at once as the event history
+  of the snapshot rows (range-partitioned, so no key is windowed whole); used
+  by reports over the whole history.
 * :func:`apply_snapshot` applies one snapshot date to a stored dimension: only
   current versions are joined with the snapshot and new versions get surrogate
   keys after the current maximum. Applying snapshots in date order gives
