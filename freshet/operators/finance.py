@@ -125,6 +125,22 @@ def _type_has(col: Column, word: str) -> Column:
     return F.coalesce(F.lower(col).contains(word), F.lit(False))
 
 
+def ledger_type_flags(in_type: Column, ex_type: Column) -> list[Column]:
+    """Incoming actual, existing actual, incoming forecast, existing forecast
+    (case-insensitive substring tests; a missing type is neither)."""
+    return [_type_has(in_type, "actual"), _type_has(ex_type, "actual"),
+            _type_has(in_type, "forecast"), _type_has(ex_type, "forecast")]
+
+
+def pick_by_flags(incoming: Column, existing: Column, in_actual: Column, ex_actual: Column,
+                  in_fc: Column, ex_fc: Column) -> Column:
+    """:func:`pick_by_ledger_type` over type flags already computed."""
+    return (F.when(in_actual & ex_actual, existing)
+            .when(in_actual & ex_fc, incoming)
+            .when(in_fc & ex_fc, incoming)
+            .otherwise(F.coalesce(incoming, existing)))
+
+
 def pick_by_ledger_type(incoming: Column, existing: Column, in_type: Column, ex_type: Column) -> Column:
     """Choose a metric value by the two rows' ledger types.
 
@@ -132,12 +148,10 @@ def pick_by_ledger_type(incoming: Column, existing: Column, in_type: Column, ex_
     incoming. Both forecast: incoming. Anything else, including a missing
     side: incoming, or existing when incoming is NULL.
     """
-    in_actual, ex_actual = _type_has(in_type, "actual"), _type_has(ex_type, "actual")
-    in_fc, ex_fc = _type_has(in_type, "forecast"), _type_has(ex_type, "forecast")
-    return (F.when(in_actual & ex_actual, existing)
-            .when(in_actual & ex_fc, incoming)
-            .when(in_fc & ex_fc, incoming)
-            .otherwise(F.coalesce(incoming, existing)))
+    return pick_by_flags(incoming, existing, *ledger_type_flags(in_type, ex_type))
+
+
+_FLAGS = ["_in_actual", "_ex_actual", "_in_forecast", "_ex_forecast"]
 
 
 def reconcile(incoming: DataFrame, existing: DataFrame, run_period: int,
@@ -147,17 +161,19 @@ def reconcile(incoming: DataFrame, existing: DataFrame, run_period: int,
     A full outer join on ``keys`` (NULL never pairs): one shuffle on the keys,
     whose rows are unique per side after aggregation, so no key can explode.
     Each of the fourteen metrics is chosen by :func:`pick_by_ledger_type`; the
-    ledger type and the keys take incoming's value, else existing's.
+    four ledger-type tests are computed once per joined row and shared by all
+    fourteen. The ledger type and the keys take incoming's value, else
+    existing's.
     """
     values = [*METRICS, *USD_METRICS]
-    inc = incoming.select(*[F.col(c).alias(f"{c}_incoming") for c in incoming.columns])
-    ex = existing.select(*[F.col(c).alias(f"{c}_existing") for c in existing.columns])
-    cond = [F.col(f"{k}_incoming") == F.col(f"{k}_existing") for k in keys]
-    j = inc.join(ex, cond, "full")
-    in_type, ex_type = F.col("LedgerTypeName_incoming"), F.col("LedgerTypeName_existing")
-    picked = {m: pick_by_ledger_type(F.col(f"{m}_incoming"), F.col(f"{m}_existing"), in_type, ex_type)
-              for m in values}
-    others = {c: F.coalesce(F.col(f"{c}_incoming"), F.col(f"{c}_existing"))
+    i, e = incoming.alias("i"), existing.alias("e")
+    cond = [F.col(f"i.{k}") == F.col(f"e.{k}") for k in keys]
+    j = i.join(e, cond, "full")
+    flags = ledger_type_flags(F.col("i.LedgerTypeName"), F.col("e.LedgerTypeName"))
+    j = j.select("*", *[f.alias(n) for f, n in zip(flags, _FLAGS)])
+    flag_cols = [F.col(n) for n in _FLAGS]
+    picked = {m: pick_by_flags(F.col(f"i.{m}"), F.col(f"e.{m}"), *flag_cols) for m in values}
+    others = {c: F.coalesce(F.col(f"i.{c}"), F.col(f"e.{c}"))
               for c in SNAPSHOT_COLUMNS if c not in values and c != RUN}
     cols = {RUN: F.lit(run_period).cast("int"), **others, **picked}
     return j.select(*[cols[c].alias(c) for c in SNAPSHOT_COLUMNS])

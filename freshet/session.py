@@ -13,19 +13,22 @@ _CONF = "spark.checkpoint.dir"
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must name storage every executor can reach; it is
-    only filled in here (with a fresh temporary folder) for local sessions.
+    On a cluster the setting must name storage every executor can reach. A
+    local session without it uses the SparkContext's checkpoint folder, made
+    here (as a fresh temporary folder) when that is unset too; the setting
+    itself is fixed at start-up and cannot be changed afterwards.
     """
     root = spark.conf.get(_CONF, None)
     sc = spark.sparkContext
-    if not root:
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    if sc.getCheckpointDir() is None:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {_CONF} to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="freshet-")
-        spark.conf.set(_CONF, root)
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="freshet-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

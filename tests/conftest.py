@@ -28,6 +28,6 @@ def spark():
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
         # Tests only: a private scratch folder when the session names none.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="freshet-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="freshet-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
