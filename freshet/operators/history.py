@@ -88,22 +88,34 @@ def apply_snapshot(current: DataFrame, snapshot: DataFrame, as_of, max_sk: int,
     snapshot row is closed at ``as_of`` and a new version opens; new keys get a
     first version. Keys missing from the snapshot and unchanged keys keep their
     version, so re-applying the same snapshot changes nothing.
+
+    The full join of current versions and snapshot rows (one shuffle on the
+    key) is staged once in the checkpoint folder with its change flags; kept
+    and opened versions both read that stage, so the result never reads
+    ``current`` lazily and may overwrite the partitions it came from.
     """
     day = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("date")
     cols = dimension_columns(key, tracked, sk)
-    snap = snapshot.select(key, *tracked).dropDuplicates()
+    snap_cols = [key, *tracked]
+    snap = snapshot.select(*snap_cols).dropDuplicates()
     joined = current.alias("c").join(snap.alias("s"), F.col(f"c.{key}") == F.col(f"s.{key}"), "full")
     has_cur, has_snap = F.col(f"c.{sk}").isNotNull(), F.col(f"s.{key}").isNotNull()
-    changed = has_cur & has_snap & rows_differ("c", "s", tracked)
-    kept = joined.filter(has_cur).select(
-        *[F.col(f"c.{c}") for c in cols if c not in ("effective_to", "is_current")],
+    staged = joined.select(
+        *[F.col(f"c.{c}").alias(f"c_{c}") for c in cols],
+        *[F.col(f"s.{c}").alias(f"s_{c}") for c in snap_cols],
+        has_cur.alias("_has_cur"), has_snap.alias("_has_snap"),
+        (has_cur & has_snap & rows_differ("c", "s", tracked)).alias("_changed"),
+    ).checkpoint(eager=True)
+    changed = F.col("_changed")
+    kept = staged.filter(F.col("_has_cur")).select(
+        *[F.col(f"c_{c}").alias(c) for c in cols if c not in ("effective_to", "is_current")],
         F.when(changed, day).cast("date").alias("effective_to"),
         (~changed).alias("is_current"),
     ).select(*cols)
-    opened = joined.filter(has_snap & (~has_cur | changed)).select(
-        *[F.col(f"s.{c}") for c in [key, *tracked]],
+    opened = staged.filter(F.col("_has_snap") & (~F.col("_has_cur") | changed)).select(
+        *[F.col(f"s_{c}").alias(c) for c in snap_cols],
         day.alias("effective_from"), F.lit(None).cast("date").alias("effective_to"),
-        F.lit(True).alias("is_current"), record_hash([f"s.{c}" for c in tracked]).alias("record_hash"))
+        F.lit(True).alias("is_current"), record_hash([f"s_{c}" for c in tracked]).alias("record_hash"))
     opened = add_surrogate_keys(opened, [key], sk, start=max_sk).select(*cols)
     return kept.unionByName(opened)
 
@@ -171,9 +183,10 @@ class DimensionTable:
             max_sk = latest_before.agg(F.max(self.sk)).first()[0] or 0
         else:
             current, max_sk = self.current(), self.max_sk()
-        written = apply_snapshot(current, snapshot, as_of, max_sk, self.key, self.tracked, self.sk)
-        # Cut lineage: the write below replaces the partitions it was computed from.
-        overwrite_partitions(written.checkpoint(eager=True), self.table)
+        # The versions come from stages in the checkpoint folder, not from the
+        # partitions the write below replaces.
+        overwrite_partitions(apply_snapshot(current, snapshot, as_of, max_sk, self.key, self.tracked, self.sk),
+                             self.table)
 
 
 def change_feed(history: DataFrame, key: str = KEY, sk: str = SK) -> DataFrame:
