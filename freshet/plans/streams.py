@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freshet.operators.sales import cast_revenue, uplift_revenue, uplifted
+from freshet.plans.sales import refresh_sales_stages
 from freshet.session import new_database, run_dir
 from freshet.sources.tables import read_table, stream_table
 from freshet.streaming.fan_in import FanInTarget
@@ -99,3 +100,55 @@ FAN_IN_FEED_TOTALS_STREAM_SQL = """
 SELECT feed, store_id, SUM(CAST(revenue AS DOUBLE) * 1.25) AS revenue_uplifted, COUNT(*) AS sale_rows
 FROM shop_sales WHERE feed IN ('alder', 'birch') GROUP BY feed, store_id
 """
+
+
+def stage_profile(pipeline: str, stage: str, df: DataFrame, revenue: str) -> DataFrame:
+    """Rows and revenue total per store of one stored stage (NULL store_id is its own group)."""
+    return (df.groupBy("store_id")
+            .agg(F.count(F.lit(1)).alias("stage_rows"), F.sum(revenue).alias("revenue_total"))
+            .select(F.lit(pipeline).alias("pipeline"), F.lit(stage).alias("stage"), "store_id",
+                    "stage_rows", "revenue_total"))
+
+
+def sales_stage_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pipeline (batch, stream), stage and store: stored rows and revenue.
+
+    Runs the batch refresh and the streaming stages (the stream twice, so the
+    restart is part of what is checked) over the same source, then profiles
+    each of the six stored stages. Matching rows between the two pipelines show
+    that the streaming stages hold exactly the rows the batch stages do. Each
+    profile is a per-store aggregate that combines before its shuffle.
+    """
+    sales = read_table(spark, source_dir, SALES)
+    batch_dir = run_dir(spark, "stage_reconciliation_batch")
+    curated = refresh_sales_stages(sales, batch_dir)
+    tables = SalesStreamingTables(spark, run_dir(spark, "stage_reconciliation_stream"), sales.schema)
+    for _ in range(2):
+        tables.run(stream_table(spark, source_dir, SALES, **STREAM_OPTIONS))
+    profiles = [
+        stage_profile("batch", "source", spark.read.parquet(f"{batch_dir}/sales_source"), "revenue"),
+        stage_profile("batch", "enriched", spark.read.parquet(f"{batch_dir}/sales_enriched"), "revenue"),
+        stage_profile("batch", "curated", curated, "revenue_per_store"),
+        stage_profile("stream", "source", tables.stage("source"), "revenue"),
+        stage_profile("stream", "enriched", tables.stage("enriched"), "revenue"),
+        stage_profile("stream", "curated", tables.totals.read(), "revenue_per_store"),
+    ]
+    out = profiles[0]
+    for p in profiles[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+SALES_STAGE_RECONCILIATION_SQL = """
+WITH per_store AS (
+  SELECT store_id, count(*) AS n, sum(CAST(revenue AS DOUBLE)) AS source_revenue,
+         sum(CAST(revenue AS DOUBLE) * 1.25) AS enriched_revenue
+  FROM shop_sales GROUP BY store_id),
+stages AS (
+  SELECT 'source' AS stage, store_id, n AS stage_rows, source_revenue AS revenue_total FROM per_store
+  UNION ALL SELECT 'enriched', store_id, n, enriched_revenue FROM per_store
+  UNION ALL SELECT 'curated', store_id, 1, enriched_revenue FROM per_store)
+SELECT 'batch' AS pipeline, stage, store_id, CAST(stage_rows AS BIGINT) AS stage_rows, revenue_total FROM stages
+UNION ALL
+SELECT 'stream', stage, store_id, CAST(stage_rows AS BIGINT), revenue_total FROM stages
+"""

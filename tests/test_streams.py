@@ -13,6 +13,7 @@ CASES = [
     (streams.branded_feeds_fan_in, streams.BRANDED_FEEDS_FAN_IN_SQL),
     (streams.fan_in_feed_totals_stream, streams.FAN_IN_FEED_TOTALS_STREAM_SQL),
     (cu.customer_dim_scd2_stream, cu.CUSTOMER_DIM_SCD2_STREAM_SQL),
+    (streams.sales_stage_reconciliation, streams.SALES_STAGE_RECONCILIATION_SQL),
 ]
 
 
