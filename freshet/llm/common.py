@@ -44,6 +44,23 @@ def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+#: A key held by more than this share of all rows is joined by broadcast. At most
+#: 1 / FREQUENT_SHARE keys can be that frequent, whatever the size of the data.
+FREQUENT_SHARE = 0.001
+
+
+def join_frequent(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+    """``rows`` joined with ``table`` (unique by ``key``; ``count``: rows that have the key).
+
+    A very frequent key would send all its rows to one task, so those few keys are
+    broadcast and only the other rows are shuffled.
+    """
+    total = table.agg(F.sum(count)).first()[0] or 0
+    frequent = table.filter(F.col(count) > FREQUENT_SHARE * total)
+    others = rows.join(F.broadcast(frequent.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(frequent), key).unionByName(others.join(table, key))
+
+
 def crc_fold(id_col: str, folds: int) -> Column:
     """Fold 0 .. folds - 1 of a row: CRC-32 of its id as text, modulo ``folds``."""
     return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(folds)).cast("int")

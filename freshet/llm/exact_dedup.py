@@ -12,19 +12,13 @@ keeps one of them.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm.common import free_name, stage, strip_whitespace
+from freshet.llm.common import free_name, join_frequent, stage, strip_whitespace
 from freshet.session import new_database
 from freshet.sources.tables import read_table
 
-#: A text held by more than this share of all rows is joined by broadcast.
-#: At most 1 / HEAVY_SHARE texts can be that frequent, whatever the corpus size.
-HEAVY_SHARE = 0.001
-
 
 def _digest(text: str):
     return F.unhex(F.sha2(strip_whitespace(F.col(text)).cast("binary"), 256))
@@ -62,18 +56,9 @@ class DigestIndex:
          .bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.table))
 
     def decide(self, batch: DataFrame) -> DataFrame:
-        """``batch`` with ``keep_id``, ``group_size`` and ``kept`` of each row's text.
-
-        A very frequent text would send all its rows to one task of a join on the
-        digest, so those few texts are broadcast and only the others are shuffled.
-        """
-        known = self.spark.table(self.table).drop("n_chars")
-        total = known.agg(F.sum("group_size")).first()[0] or 0
-        heavy = known.filter(F.col("group_size") > HEAVY_SHARE * total)
-        parts = [batch.join(F.broadcast(heavy), "digest"),
-                 batch.join(F.broadcast(heavy.select("digest")), "digest", "left_anti").join(known, "digest")]
-        kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-        return reduce(DataFrame.unionByName, parts).withColumn("kept", kept)
+        """``batch`` with ``keep_id``, ``group_size`` and ``kept`` of each row's text."""
+        decided = join_frequent(batch, self.spark.table(self.table).drop("n_chars"), "digest", "group_size")
+        return decided.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
 
 def dedup_decisions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
