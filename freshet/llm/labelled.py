@@ -32,7 +32,7 @@ def outside_fold(folds: int, held_out: int) -> Column:
     return crc_fold("doc_id", folds) != held_out
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> tuple[float, float]:
+def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-5) -> tuple[float, float]:
     """Slope and intercept of a one-variable logistic regression with equally weighted classes."""
     if len(np.unique(y)) < 2:
         return 0.0, (5.0 if len(y) and y[0] else -5.0)

@@ -2,8 +2,9 @@
 
 One bigram model is fitted to toxic documents and one to ordinary ones. A document's
 score compares its two log-likelihoods per word. As in Kneser-Ney smoothing, an
-expression counts once for each different word seen before it, so a passage copied over
-many documents weighs no more than a single one. Both models discount what they have
+expression counts once for each different word seen before it, and at most once per
+document. A passage copied over many documents thus weighs no more than a single one, and
+neither does a word that one document repeats. Both models discount what they have
 seen and back off twice: from word pairs to their own words, and from there to the
 counts that both classes share. An expression is discounted entirely unless the classes
 clearly disagree on it. Rare and neutral expressions therefore get the same backoff
@@ -49,14 +50,14 @@ def _discounts(counts: np.ndarray) -> np.ndarray:
 class ToxicityModel:
     """Log-likelihood ratios of words and word pairs, toxic against ordinary."""
 
-    def __init__(self, pairs: pa.Table):
-        """``pairs``: in how many contexts each ``prev``, ``word`` was seen, ``c0`` in ordinary
-        documents and ``c1`` in toxic ones."""
+    def __init__(self, words: pa.Table, pairs: pa.Table):
+        """Counts ``c0`` (ordinary) and ``c1`` (toxic) of each ``word`` and each ``prev``, ``word``."""
+        counted = lambda table: np.stack([table["c0"].to_numpy(), table["c1"].to_numpy()]).astype(float)
+        order = np.argsort(words["word"].to_numpy().view(np.uint64))
+        by_word, words = counted(words)[:, order], words["word"].to_numpy().view(np.uint64)[order]
         prev, word = (pairs[c].to_numpy().view(np.uint64) for c in ("prev", "word"))
-        counts = np.stack([pairs["c0"].to_numpy(), pairs["c1"].to_numpy()]).astype(float)
-        words, w = np.unique(word, return_inverse=True)
+        counts, w = counted(pairs), np.searchsorted(words, word)
         contexts, p = np.unique(prev, return_inverse=True)
-        by_word = np.stack([np.bincount(w, c > 0, len(words)) for c in counts])
         off_word, off_pair = _discounts(by_word), _discounts(counts)
         shared = (off_word.sum(axis=0) + 1.0) / (off_word.sum() + len(words) + 1.0)
         ratio = {"word": np.zeros(len(words)), "context": np.zeros(len(contexts)), "pair": np.zeros(len(word))}
@@ -92,14 +93,23 @@ class ToxicityModel:
 
 
 def _expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every word with the two words before it."""
+    """Every word with the two words before it and a number for its text."""
     for batch in batches:
         for text, label in zip(batch.column("text"), batch.column("label").to_pylist()):
             words = word_hashes(text.as_py(), PUNCTUATION)
             padded = np.concatenate([[START, START], words]).astype(np.uint64).view(np.int64)
+            same = lambda value, kind: pa.array(np.full(len(words), value, kind))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(padded[k:k + len(words)]) for k in range(3)] + [pa.array(np.full(len(words), label, np.int32))],
-                ["before", "prev", "word", "label"])
+                [pa.array(padded[k:k + len(words)]) for k in range(3)]
+                + [same(words.sum(dtype=np.uint64).view(np.int64), np.int64), same(label, np.int32)],
+                ["before", "prev", "word", "text", "label"])
+
+
+def _counts(rows: DataFrame, keys: list[str], context: str) -> pa.Table:
+    """Per class, the smaller of an expression's numbers of contexts and of texts."""
+    number = lambda column, c: F.count_distinct(F.when(F.col("label") == c, F.col(column)))
+    return rows.groupBy(*keys).agg(*[F.least(number(context, c), number("text", c)).alias(f"c{c}")
+                                     for c in (0, 1)]).toArrow()
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000, folds: int = 5,
@@ -110,10 +120,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000, fold
     """
     sample = labelled_sample(docs, labels, "toxic", outside_fold(folds, held_out), per_class).cache()
     fitting = map_arrow(sample.filter(F.col("part") != CALIBRATION_PART), _expressions,
-                        "before long, prev long, word long, label int")
-    pairs = fitting.distinct().groupBy("prev", "word").agg(*[F.sum((F.col("label") == c).cast("long")).alias(f"c{c}")
-                                                  for c in (0, 1)])
-    model = ToxicityModel(pairs.toArrow())
+                        "before long, prev long, word long, text long, label int").cache()
+    model = ToxicityModel(_counts(fitting, ["word"], "prev"), _counts(fitting, ["prev", "word"], "before"))
+    fitting.unpersist()
     known = sample.filter(F.col("part") == CALIBRATION_PART).select("text", "label").toArrow()
     sample.unpersist()
     ratios = np.array([model.ratio(t) for t in known["text"].to_pylist()])
