@@ -100,9 +100,13 @@ def ledger_metrics(star: LedgerStar) -> DataFrame:
 
 
 def usd_rate(rates: DataFrame) -> DataFrame:
-    """Budget rates keyed by run period and currency (repeated rows collapse)."""
-    return rates.select(F.col("extract_period").alias(RUN), F.col("TargetCurrencyKey").alias("CurrencyISOCode"),
-                        F.col(RATE).alias("_stored_rate")).dropDuplicates([RUN, "CurrencyISOCode"])
+    """Budget rates keyed by run period and currency. Repeated rows collapse; two
+    different rates for one key raise an error."""
+    conflict = F.raise_error(F.concat(F.lit("several budget rates for "), F.col("CurrencyISOCode")))
+    low, high = F.min(RATE), F.max(RATE)
+    return (rates.withColumnsRenamed({"extract_period": RUN, "TargetCurrencyKey": "CurrencyISOCode"})
+            .groupBy(RUN, "CurrencyISOCode")
+            .agg(F.when(low != high, conflict.cast("decimal(18,6)")).otherwise(high).alias("_stored_rate")))
 
 
 def convert_to_usd(metrics: DataFrame, rates: DataFrame) -> DataFrame:
@@ -235,7 +239,8 @@ class SnapshotTable:
     def write_period(self, df: DataFrame, period: int, run_id: str) -> int:
         """Replace the partition ``period`` with ``df`` (static overwrite, so an
         empty ``df`` empties it). ``df`` is staged in the checkpoint folder
-        first, so it may read this table and a retry restarts from the stage."""
+        first, so it may read this table and a retry restarts from the stage. A
+        period without rows is dropped, so the stored periods are those with data."""
         staged = df.withColumn("_run_id", F.lit(run_id)).checkpoint(eager=True)
         rows = staged.count()
         view = f"_stage_{uuid.uuid4().hex}"
@@ -244,6 +249,8 @@ class SnapshotTable:
         self.spark.sql(f"INSERT OVERWRITE TABLE {self.table} PARTITION ({RUN} = {int(period)}) "
                        f"SELECT {cols} FROM {view}")
         self.spark.catalog.dropTempView(view)
+        if rows == 0:
+            self.drop_periods([period])
         return rows
 
     def drop_periods(self, periods: Sequence[int]) -> None:
@@ -295,11 +302,11 @@ def monthly_run(snapshots: SnapshotTable, incoming: DataFrame, period: int, rete
     """One monthly run: first load, or reconcile with the stored previous
     period, check columns, load by period and apply retention."""
     run_id = run_id or uuid.uuid4().hex
-    incoming = incoming.select(*SNAPSHOT_COLUMNS)
     if snapshots.latest() is None:
+        assert_same_columns(incoming.select(*SNAPSHOT_COLUMNS), incoming)
         return load_period(snapshots, incoming, period, run_id)
-    existing = snapshots.read(shift_period_value(period, -1)).select(*SNAPSHOT_COLUMNS)
-    merged = reconcile(incoming, existing, period)
+    existing = snapshots.read(shift_period_value(period, -1))
+    merged = reconcile(incoming, existing, period).select(*SNAPSHOT_COLUMNS)
     assert_same_columns(merged, incoming, existing)
     outcome = load_period(snapshots, merged, period, run_id)
     apply_retention(snapshots, retention)

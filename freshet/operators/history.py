@@ -223,7 +223,7 @@ def history_violations(dim: DataFrame, key: str, sk: str, start: str, end: str,
     nxt = F.col(f"_next_{start}")
     overlap = nb.filter(F.col("_has_next") & (F.col(end).isNull() | (nxt < F.col(end)))
                         ).select(key, F.lit("overlap").alias("violation"))
-    gap = nb.filter(F.col(end).isNotNull() & ~F.col(end).eqNullSafe(nxt)).select(key, F.lit("gap").alias("violation"))
+    gap = nb.filter(F.col("_has_next") & F.col(end).isNotNull() & ~F.col(end).eqNullSafe(nxt)).select(key, F.lit("gap").alias("violation"))
     bad_flag = flagged.filter(F.col("_current") != F.col(end).isNull()).select(
         key, F.lit("bad_flag").alias("violation"))
     parts = [no_cur, many, overlap, gap, bad_flag]

@@ -68,7 +68,8 @@ def load_sequence(spark: SparkSession, source_dir: str, job: str = "period_load_
     usd = stored_metrics_usd(spark, star, job)
     periods = run_periods(star)
     snapshots = SnapshotTable(spark, f"{new_database(spark, job)}.snapshots")
-    reruns = [p for p in (202510, periods[-1]) if p in periods]
+    reruns = [p for p in (202510, *periods[-1:]) if p in periods]
+    snapshots.create_like(usd.select(*SNAPSHOT_COLUMNS))
     for p in periods + reruns:
         outcome = load_period(snapshots, usd.filter(F.col(RUN) == p), p)
         print(f"period {p}: {outcome}")

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freshet.session import work_root
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read ``<source_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters."""
+    work_root(spark)  # jobs that checkpoint find a folder set
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +76,9 @@ class ChangeFlow:
         try:
             self.spark.read.parquet(self.target_path).schema
             return True
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
 
     def _target_rows(self, buckets: list[int]) -> DataFrame:
