@@ -61,6 +61,18 @@ def join_frequent(rows: DataFrame, table: DataFrame, key: str, count: str) -> Da
     return rows.join(F.broadcast(frequent), key).unionByName(others.join(table, key))
 
 
+#: Rows of a small table that are sent to every task; longer tables are shuffled.
+BROADCAST_ROWS = 500_000
+
+
+def small_side(table: DataFrame) -> DataFrame:
+    """``table``, marked for a broadcast join if its row count allows it.
+
+    ``table`` must be narrow and stored, as it is counted first.
+    """
+    return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
+
+
 def crc_fold(id_col: str, folds: int) -> Column:
     """Fold 0 .. folds - 1 of a row: CRC-32 of its id as text, modulo ``folds``."""
     return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(folds)).cast("int")

@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm.common import join_frequent, map_arrow, share_package, stage
+from freshet.llm.common import join_frequent, map_arrow, share_package, small_side, stage
 from freshet.llm.components import connected_components
 from freshet.llm.words import mix, word_hashes
 from freshet.sources.tables import read_table
@@ -48,6 +48,8 @@ RADIUS = 0.2
 DIMENSIONS = 128
 #: Documents per signature part, on average. Bounds a task's work, not the data.
 PART_DOCS = 4_000
+#: Pairs of sets that one part compares, on average.
+PART_PAIRS = 500
 #: Cells up to this size are compared directly; larger ones are split around this many pivots.
 CELL, PIVOTS = 256, 8
 
@@ -213,33 +215,44 @@ def _candidates(all_pairs: bool):
     return run
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose whole sets link."""
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The set of every wanted node, once for each part that compares it."""
     for batch in batches:
-        a, b = batch.column("a_set"), batch.column("b_set")
-        hit = [linked(np.frombuffer(x.as_py(), U), np.frombuffer(y.as_py(), U)) for x, y in zip(a, b)]
-        yield batch.select(["a_id", "b_id"]).filter(pa.array(hit, pa.bool_()))
+        for text, doc_id, node, parts in zip(*(batch.column(c) for c in ("text", "id", "node", "parts"))):
+            shingles = shingle_set(text.as_py())
+            if node_of(shingles) == node.as_py():  # else another row with the same id
+                copies = len(parts.values)
+                yield pa.RecordBatch.from_arrays(
+                    [parts.values, pa.array([node.as_py()] * copies, pa.int64()),
+                     pa.array([doc_id.as_py()] * copies, pa.int64()), pa.array([shingles.tobytes()] * copies, pa.binary())],
+                    ["part", "node", "id", "set"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingle_set(t.as_py()) for t in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([pa.array([node_of(s) for s in sets], pa.int64()), batch.column("doc_id"),
-                                          pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "id", "set"])
+def _compare(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    """Ids of the pairs whose whole sets link."""
+    known = {n: (i, np.frombuffer(s.as_py(), U))
+             for n, i, s in zip(sets["node"].to_pylist(), sets["id"].to_pylist(), sets["set"])}
+    sides = [(known[a], known[b]) for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist())]
+    links = [(a[0], b[0]) for a, b in sides if linked(a[1], b[1])]
+    return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
 
 def _links(docs: DataFrame, nodes: DataFrame, regions: DataFrame, all_pairs: bool) -> DataFrame:
-    """Linked pairs of document ids (``a``, ``b``) among the candidates of all regions."""
+    """Linked pairs of document ids (``a``, ``b``) among the candidates of all regions.
+
+    Pairs are dealt to parts by their second node. Each set is read from its document and
+    sent once to every part that needs it, so a pivot's set is not repeated for each pair.
+    """
     members = regions.join(nodes.select("node", "component", "counts"), "node")
     pairs = stage(members.groupBy("region").applyInArrow(_candidates(all_pairs), "a long, b long").distinct(), "pairs")
-    wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    ids = nodes.join(wanted, "node", "left_semi").select(F.col("id").alias("doc_id"))
-    sets = stage(map_arrow(docs.join(ids, "doc_id", "left_semi"), _sets, "node long, id long, set binary")
-                 .join(wanted, "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")
-    side = lambda s: sets.select(F.col("node").alias(s), F.col("id").alias(f"{s}_id"), F.col("set").alias(f"{s}_set"))
-    compared = map_arrow(pairs.join(side("a"), "a").join(side("b"), "b").select("a_id", "b_id", "a_set", "b_set"),
-                         _compare, "a_id long, b_id long")
-    return stage(compared.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")), "links")
+    parts = max(1, -(-pairs.count() // PART_PAIRS))
+    pairs = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(parts)))
+    needed = (pairs.select("part", F.col("a").alias("node")).unionByName(pairs.select("part", F.col("b").alias("node")))
+              .groupBy("node").agg(F.collect_set("part").alias("parts")))
+    wanted = stage(needed.join(nodes.select("node", "id"), "node"), "wanted-sets")
+    texts = docs.join(small_side(wanted), docs["doc_id"] == wanted["id"]).select("text", "id", "node", "parts")
+    sets = map_arrow(texts, _sets, "part long, node long, id long, set binary")
+    return stage(pairs.groupBy("part").cogroup(sets.groupBy("part")).applyInArrow(_compare, "a long, b long"), "links")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -279,8 +292,8 @@ def _with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with the smallest id of their group, with all their columns."""
     groups = stage(near_duplicate_groups(docs, id_col, text_col), "near-copies")
-    dropped = groups.filter("component_id <> doc_id").select(F.col("doc_id").alias("__dropped")).distinct()
-    return docs.join(dropped, docs[id_col].cast("long") == F.col("__dropped"), "left_anti")
+    dropped = groups.filter("component_id <> doc_id").select(F.col("doc_id").alias("__dropped"))
+    return docs.join(small_side(dropped), docs[id_col].cast("long") == F.col("__dropped"), "left_anti")
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
