@@ -27,9 +27,18 @@ def test_bpe_equals_the_library_and_round_trips(spark, ranks):
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(text)
         assert row.bytes.decode() == text
     chance = random.Random(3)
-    for _ in range(300):
-        word = "".join(chance.choice(["a", "th", "e", "aa", "é", "ing"]) for _ in range(chance.randint(1, 80)))
-        assert byte_bpe.merge_word(word.encode(), load_ranks(ranks)) == library.encode_ordinary(word)
+    words = ["".join(chance.choice(["a", "th", "e", "aa", "é", "ing"]) for _ in range(chance.randint(1, 80)))
+             for _ in range(300)]
+    words += ["\0", "a\0\0b", "a" * 4001, "é" * 999]
+    ids = byte_bpe.Merger(load_ranks(ranks)).merge([w.encode() for w in words])
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [library._encode_single_piece(w) for w in words]
+
+
+def test_ranks_out_of_training_order_are_refused():
+    # Made up: "aba" ranks before "ab", of which it would be built.
+    ranks = {bytes([b]): b for b in range(256)} | {b"aba": 256, b"ab": 257}
+    with pytest.raises(ValueError, match="trained"):
+        byte_bpe.Merger(ranks)
 
 
 def test_fast_encoder_equals_tokenizers(ranks):
