@@ -14,7 +14,7 @@ queue, with a gap after each word, and a bucket is merged as a whole with numpy.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -83,8 +83,8 @@ class Merger:
     """Merges the bytes of words into the tokens of one vocabulary.
 
     Whole buckets can be merged at once because, in a vocabulary made by BPE training, a
-    merge never opens the way for one of lower rank. Building every token from its bytes
-    once proves this for all texts; ranks of another order raise an error.
+    merge never opens the way for one of lower rank. :meth:`check` proves this for a rank
+    file and all texts; run it once for a file of unknown origin.
     """
 
     #: Stands between words; no vocabulary has this id.
@@ -97,7 +97,10 @@ class Merger:
         order = np.argsort(keys)
         self.keys, self.merged = keys[order], merged[order]
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        self.merge(list(ranks))
+
+    def check(self, tokens: Iterable[bytes]) -> None:
+        """Raise an error unless every token of the vocabulary can be built in rank order."""
+        self.merge(list(tokens))
 
     def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of tokens; -1 for pairs that do not merge."""

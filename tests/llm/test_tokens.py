@@ -34,11 +34,13 @@ def test_bpe_equals_the_library_and_round_trips(spark, ranks):
     assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [library._encode_single_piece(w) for w in words]
 
 
-def test_ranks_out_of_training_order_are_refused():
+def test_ranks_out_of_training_order_are_refused(ranks):
+    for path in (ranks, ranks.replace("bpe_50k", "bpe_multi_50k")):
+        byte_bpe.Merger(load_ranks(path)).check(load_ranks(path))
     # Made up: "aba" ranks before "ab", of which it would be built.
-    ranks = {bytes([b]): b for b in range(256)} | {b"aba": 256, b"ab": 257}
+    shuffled = {bytes([b]): b for b in range(256)} | {b"aba": 256, b"ab": 257}
     with pytest.raises(ValueError, match="trained"):
-        byte_bpe.Merger(ranks)
+        byte_bpe.Merger(shuffled).check(shuffled)
 
 
 def test_fast_encoder_equals_tokenizers(ranks):
