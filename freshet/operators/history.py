@@ -87,7 +87,8 @@ def apply_snapshot(current: DataFrame, snapshot: DataFrame, as_of, max_sk: int,
     versions closed at ``as_of``. A current version that differs from its
     snapshot row is closed at ``as_of`` and a new version opens; new keys get a
     first version. Keys missing from the snapshot and unchanged keys keep their
-    version, so re-applying the same snapshot changes nothing.
+    version, so re-applying the same snapshot changes nothing. Two different rows
+    for one key raise an error, as either could be the right one.
 
     The full join of current versions and snapshot rows (one shuffle on the
     key) is staged once in the checkpoint folder with its change flags; kept
@@ -97,7 +98,11 @@ def apply_snapshot(current: DataFrame, snapshot: DataFrame, as_of, max_sk: int,
     day = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("date")
     cols = dimension_columns(key, tracked, sk)
     snap_cols = [key, *tracked]
-    snap = snapshot.select(*snap_cols).dropDuplicates()
+    low, high = F.col("_low"), F.col("_high")
+    conflict = F.raise_error(F.concat(F.lit(f"different snapshot rows for {key} "), F.col(key).cast("string")))
+    snap = (snapshot.groupBy(key).agg(F.min(F.struct(*tracked)).alias("_low"), F.max(F.struct(*tracked)).alias("_high"))
+            .select(key, F.when(F.col(key).isNull() | low.eqNullSafe(high), low).otherwise(conflict).alias("_row"))
+            .select(key, "_row.*"))
     joined = current.alias("c").join(snap.alias("s"), F.col(f"c.{key}") == F.col(f"s.{key}"), "full")
     has_cur, has_snap = F.col(f"c.{sk}").isNotNull(), F.col(f"s.{key}").isNotNull()
     staged = joined.select(
@@ -156,6 +161,16 @@ class DimensionTable:
         current partition for the same reason as :meth:`max_sk`."""
         return self.current().agg(F.max("effective_from")).first()[0]
 
+    def not_applied(self, snapshot: DataFrame, as_of) -> DataFrame:
+        """Snapshot rows of a past date that differ from the version valid on it."""
+        day = F.lit(as_of).cast("date")
+        valid = self.read().filter((F.col("effective_from") <= day)
+                                   & (F.col("effective_to").isNull() | (F.col("effective_to") > day)))
+        same = F.col(f"s.{self.key}") == F.col(f"v.{self.key}")
+        for c in self.tracked:
+            same &= F.col(f"s.{c}").eqNullSafe(F.col(f"v.{c}"))
+        return snapshot.filter(F.col(self.key).isNotNull()).alias("s").join(valid.alias("v"), same, "left_anti")
+
     def apply(self, snapshot: DataFrame, as_of, redo: bool = False) -> None:
         """Apply the snapshot rows of one date, rewriting two partitions in one write.
 

@@ -7,8 +7,9 @@ snapshot. Each batch applies its rows grouped by date in ascending order:
 * the latest applied date is recomputed with its earlier rows plus the new
   ones (:meth:`DimensionTable.apply` with ``redo``), so the surrogate keys are
   those a single apply of the whole snapshot gives;
-* an earlier date has been applied completely already: rows of it can only
-  come from a replayed batch, and applying them again would change nothing.
+* rows of an earlier date come from a replayed batch if the dimension already
+  says the same for that date, and are skipped. Any other row is late; it raises
+  an error, because later dates have been applied on top of its date.
 
 The dimension itself is the progress record; the stream checkpoint remembers
 which input files were delivered.
@@ -32,9 +33,12 @@ class SnapshotStream:
         dates = [r[0] for r in staged.select(self.date_col).distinct().orderBy(self.date_col).collect()]
         for d in dates:
             last = self.dim.last_effective_date()
+            rows = staged.filter(F.col(self.date_col) == F.lit(d))
             if last is not None and d < last:
+                late = self.dim.not_applied(rows, d).select(self.dim.key).first()
+                if late is not None:
+                    raise ValueError(f"snapshot row of {d} arrived after {last} was applied: {self.dim.key} {late[0]}")
                 continue
-            rows = staged.filter(F.col(self.date_col) == F.lit(d))
             self.dim.apply(rows, d, redo=last is not None and d == last)
 
     def run(self, stream: DataFrame) -> None:

@@ -70,6 +70,15 @@ def test_back_and_forth_and_missing_key(spark):
     assert swapped[1].is_current and swapped[1].effective_to is None
 
 
+def test_two_different_rows_for_one_customer_and_date_are_refused(spark):
+    # Made up: the same customer in two cities on one day.
+    snaps = _rows(spark, [(1, "Ann", None, city, None, "1", "p", D1) for city in ("Oslo", None)])
+    dim = DimensionTable(spark, f"{new_database(spark, 'test_conflict')}.dim", dimension_schema(snaps.schema))
+    with pytest.raises(Exception, match="different snapshot rows for customer_id 1"):
+        dim.apply(snaps, D1)
+    assert dim.read().count() == 0
+
+
 def test_redo_of_a_split_date_gives_single_apply_keys(spark):
     rows = [(i, f"n{i}", None, "c", None, None, None, D1) for i in (5, 1, 9)]
     rows += [(i, f"m{i}", None, "c", None, None, None, D2) for i in (9, 4, 1, 7)]

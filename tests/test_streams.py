@@ -83,3 +83,7 @@ def test_snapshot_stream_split_inside_snapshots(spark, sf_small, tmp_path):
     flow.apply_batch(spark.createDataFrame(parts[-1], snaps.schema), 0)  # a replayed increment
     flow.apply_batch(spark.createDataFrame(parts[1], snaps.schema), 1)  # an old replay
     assert canonical(dim.read().collect()) == canonical(cu.customer_dim_scd2(spark, sf_small).collect())
+    # Made up: a customer of the first snapshot who arrives after all others were applied.
+    late = {**parts[0][0].asDict(), "customer_id": -1}
+    with pytest.raises(ValueError, match="arrived after"):
+        flow.apply_batch(spark.createDataFrame([late], snaps.schema), 99)
