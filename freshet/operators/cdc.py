@@ -83,14 +83,20 @@ def event_history(events: DataFrame, key: str, seq: str, cols: Sequence[str],
     (NULL equal to NULL) opens no version unless ``keep_unchanged``. Each
     version runs from its event's ``seq`` to the next version's, the last one
     open (NULL). Neighbours come from :func:`with_neighbours`, so a key with a
-    large share of the events is processed by many tasks.
+    large share of the events is processed by many tasks. Two different events of
+    one key at one time raise an error, as their order is unknown.
     """
+    tie = F.raise_error(F.concat(F.lit(f"different events for {key} "), F.col(key).cast("string"), F.lit(" at "),
+                                 F.col(seq).cast("string")))
     kept = events.select(key, seq, *cols).dropDuplicates()
     if not keep_unchanged:
-        kept = (with_neighbours(kept, key, seq, prev=cols, partitions=partitions)
-                .filter(differs_from_prev(cols)).select(key, seq, *cols))
+        kept = (with_neighbours(kept, key, seq, prev=[seq, *cols], partitions=partitions)
+                .filter(F.when(F.col("_has_prev") & (F.col(f"_prev_{seq}") == F.col(seq)), tie)
+                        .otherwise(differs_from_prev(cols))).select(key, seq, *cols))
     ends = with_neighbours(kept, key, seq, nxt=[seq], partitions=partitions)
-    return ends.select(key, *cols, F.col(seq).alias(START), F.col(f"_next_{seq}").alias(END))
+    following = F.col(f"_next_{seq}")
+    return ends.select(key, *cols, F.col(seq).alias(START),
+                       F.when(following == F.col(seq), tie).otherwise(following).alias(END))
 
 
 def latest_events(events: DataFrame, key: str, seq: str, cols: Sequence[str]) -> DataFrame:

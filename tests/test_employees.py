@@ -82,3 +82,12 @@ def test_flow_is_order_and_batch_free(spark, tmp_path, mode):
         latest = {r.emp_id: r for r in flow.read().collect()}
         assert latest[1].emp_location == "Rome" and latest[3].salary is None
         assert latest[2].emp_location == "remote "
+
+
+@pytest.mark.parametrize("keep_unchanged", [False, True])
+def test_two_different_events_at_one_time_are_refused(spark, keep_unchanged):
+    # Made up: employee 1 gets two salaries in the same second; the first equals the one before.
+    events = spark.createDataFrame([(1, 10, 5.0), (1, 20, 5.0), (1, 20, 7.0), (2, 20, 5.0)], "k long, t long, v double")
+    with pytest.raises(Exception, match="different events for k 1 at 20"):
+        event_history(events, "k", "t", ["v"], keep_unchanged=keep_unchanged).collect()
+    assert event_history(events.filter("v < 6"), "k", "t", ["v"], keep_unchanged=keep_unchanged).count() == 2 + keep_unchanged
