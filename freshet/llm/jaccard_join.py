@@ -19,6 +19,10 @@ every link between different sets that can join two groups, and returns the grou
    each node with one pivot of its region only, which merges large groups of near copies.
    The second compares all close nodes of a region that are in different groups.
 
+A region can hold any share of the documents, so no task loads a whole one. Pivots are
+joined to the members as rows, and what is left to compare is dealt to bounded blocks,
+of which every two nodes in different groups share one.
+
 Null and empty texts have no shingles and link with nothing. Rows that share an id count
 as one document. Rows without an id keep a null ``component_id``.
 """
@@ -52,6 +56,8 @@ PART_DOCS = 4_000
 PART_PAIRS = 500
 #: Cells up to this size are compared directly; larger ones are split around this many pivots.
 CELL, PIVOTS = 256, 8
+#: Nodes of a region that one block of a comparison holds, on average.
+BLOCK = 4_096
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -199,20 +205,119 @@ def close_pairs(counts: np.ndarray, group: np.ndarray, rows: np.ndarray | None =
     return found
 
 
-def _candidates(all_pairs: bool):
-    """Pairs of a region to compare: with one pivot, or all that are close and in different groups."""
-    def run(region: pa.Table) -> pa.Table:
-        node, group = region["node"].to_numpy(), region["component"].to_numpy()
-        order = np.argsort(node)
-        counts = np.stack([np.frombuffer(c.as_py(), np.uint32) for c in region["counts"]]).astype(np.int32)
-        node, group, counts = node[order], group[order], counts[order]
-        if all_pairs:
-            pairs = np.array(sorted(close_pairs(counts, group)), np.int64).reshape(-1, 2)
-        else:
-            near = np.flatnonzero(_distances(counts[:1], counts)[0, 1:] <= RADIUS + 1e-9) + 1
-            pairs = np.column_stack([np.zeros(len(near), np.int64), near])
-        return pa.table({"a": node[pairs[:, 0]], "b": node[pairs[:, 1]]})
-    return run
+def _vectors(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, DIMENSIONS).astype(np.int32)
+
+
+def _near_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose count vectors are within the radius."""
+    for batch in batches:
+        a, b = _vectors(batch.column("a_counts")), _vectors(batch.column("b_counts"))
+        apart = np.abs(a - b).sum(axis=1)
+        near = 2 * apart / np.maximum(a.sum(axis=1) + b.sum(axis=1) + apart, 1) <= RADIUS + 1e-9
+        yield batch.select(["a", "b"]).filter(pa.array(near))
+
+
+def _pivot_pairs(nodes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Close pairs of a region's smallest node and another member."""
+    pivots = stage(regions.groupBy("region").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("members")), "pivots")
+    pairs = stage(join_frequent(regions, pivots, "region", "members").filter("node <> a")
+                  .select("a", F.col("node").alias("b")).distinct(), "pivot-pairs")
+    counts = nodes.select("node", "counts")
+    used = stage(pairs.groupBy("a").agg(F.count(F.lit(1)).alias("members"))
+                 .join(counts.toDF("a", "a_counts"), "a"), "pivot-counts")
+    both = join_frequent(pairs.join(counts.toDF("b", "b_counts"), "b"), used, "a", "members")
+    return map_arrow(both.select("a", "b", "a_counts", "b_counts"), _near_pivot, "a long, b long")
+
+
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members of large regions by Voronoi cell, also by those with a border in reach."""
+    for batch in batches:
+        region, counts = batch.column("region").to_numpy(), _vectors(batch.column("counts"))
+        for number in np.unique(region):
+            rows = np.flatnonzero(region == number)
+            pivots = _vectors(batch.column("pivots")[int(rows[0])].values)
+            for part in (rows[i:i + CELL] for i in range(0, len(rows), CELL)):
+                away = _distances(counts[part], pivots)
+                row, cell = np.nonzero(away <= away.min(axis=1)[:, None] + 2 * (RADIUS + 1e-9))
+                name = mix(np.full(len(cell), number).view(U) + mix(cell.astype(U) + U(1))).view(np.int64)
+                chosen = batch.select(["node", "component"]).take(pa.array(part[row]))
+                yield pa.RecordBatch.from_arrays([pa.array(region[part[row]]), pa.array(name), *chosen.columns],
+                                                 ["parent", "region", "node", "component"])
+
+
+def _split(nodes: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Voronoi cells of ``large`` regions, and the regions for which cells save no work."""
+    slices = large.groupBy("region", F.pmod(F.xxhash64("node", "region"), F.lit(PIVOTS))).agg(
+        F.min("node").alias("node"), F.count(F.lit(1)).alias("members"))
+    pivots = stage(slices.join(nodes.select("node", "counts"), "node").groupBy("region").agg(
+        F.collect_list("counts").alias("pivots"), F.sum("members").alias("members")), "pivots")
+    rows = join_frequent(large.select("region", "node", "component").join(nodes.select("node", "counts"), "node"),
+                         pivots, "region", "members").drop("members")
+    cells = stage(map_arrow(rows, _cells, "parent long, region long, node long, component long"), "cells")
+    size = F.col("count").cast("double")
+    work = cells.groupBy("parent", "region").count().groupBy("parent").agg(F.sum(size * size).alias("work"))
+    whole = stage(work.join(pivots.select(F.col("region").alias("parent"), "members"), "parent")
+                  .filter(F.col("work") >= F.col("members").cast("double") * F.col("members") / 2)
+                  .select(F.col("parent").alias("region")), "whole-regions")
+    # Each of these regions has more than BLOCK members, so they are few.
+    kept = cells.join(F.broadcast(whole.select(F.col("region").alias("parent"))), "parent", "left_anti")
+    return kept.select("region", "node", "component"), whole
+
+
+def _blocks_to_compare(nodes: DataFrame, regions: DataFrame, block: int = BLOCK) -> DataFrame:
+    """``region``, ``left``, ``right``, ``node``, ``component``: groups of about two blocks at most.
+
+    Any two close nodes of a region that are in different components share a group. The
+    largest component of a region is never compared with itself, so it is copied only as
+    often as the other members fill blocks.
+    """
+    members, ready = regions.join(nodes.select("node", "component"), "node"), []
+    while True:
+        sizes = stage(members.groupBy("region", "component").count().groupBy("region").agg(
+            F.sum("count").alias("members"), F.max("count").alias("most"),
+            F.max_by("component", F.struct("count", "component")).alias("main")), "region-sizes")
+        mixed = stage(join_frequent(members.select("region", "node", "component"), sizes, "region", "members")
+                      .filter("members > most"), "mixed-regions")
+        large = mixed.filter(F.col("members") - F.col("most") > block)
+        if large.isEmpty():
+            ready.append(mixed)
+            break
+        members, whole = _split(nodes, large)
+        ready += [mixed.filter(F.col("members") - F.col("most") <= block), large.join(F.broadcast(whole), "region", "left_semi")]
+
+    rows = ready[0]
+    for more in ready[1:]:
+        rows = rows.unionByName(more)
+    blocks = lambda count: F.ceil(count / F.lit(block)).cast("int")
+    mains, others = blocks(F.col("most")), blocks(F.col("members") - F.col("most"))
+    own = F.pmod(F.xxhash64("node"), F.when(F.col("component") == F.col("main"), mains).otherwise(others)).cast("int")
+    pair = lambda left, right: F.struct(left.cast("int").alias("left"), right.cast("int").alias("right"))
+    # Blocks of the largest component are numbered -1, -2, ...; those of the others 0, 1, ...
+    groups = (F.when(F.col("members") <= block, F.array(pair(F.lit(0), F.lit(0))))
+              .when(F.col("component") == F.col("main"),
+                    F.transform(F.sequence(F.lit(0), others - 1), lambda i: pair(-1 - F.col("own"), i)))
+              .otherwise(F.concat(
+                  F.transform(F.sequence(F.lit(1), mains), lambda i: pair(-i, F.col("own"))),
+                  F.transform(F.sequence(F.lit(0), others - 1),
+                              lambda i: pair(F.least(i, F.col("own")), F.greatest(i, F.col("own")))))))
+    return (rows.withColumn("own", own).withColumn("group", F.explode(groups))
+            .select("region", "group.left", "group.right", "node", "component"))
+
+
+def _candidates(group: pa.Table) -> pa.Table:
+    """Close pairs of a group that are in different components."""
+    node, component = group["node"].to_numpy(), group["component"].to_numpy()
+    order = np.lexsort((node, component))
+    pairs = np.array(sorted(close_pairs(_vectors(group["counts"])[order], component[order])), np.int64).reshape(-1, 2)
+    pairs = np.sort(node[order][pairs], axis=1)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def _pairs_across(nodes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Close pairs of nodes that share a region and are in different components."""
+    groups = _blocks_to_compare(nodes, regions).join(nodes.select("node", "counts"), "node")
+    return groups.groupBy("region", "left", "right").applyInArrow(_candidates, "a long, b long").distinct()
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,14 +342,13 @@ def _compare(pairs: pa.Table, sets: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
 
-def _links(docs: DataFrame, nodes: DataFrame, regions: DataFrame, all_pairs: bool) -> DataFrame:
-    """Linked pairs of document ids (``a``, ``b``) among the candidates of all regions.
+def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Linked pairs of document ids (``a``, ``b``) among ``pairs`` of nodes.
 
     Pairs are dealt to parts by their second node. Each set is read from its document and
     sent once to every part that needs it, so a pivot's set is not repeated for each pair.
     """
-    members = regions.join(nodes.select("node", "component", "counts"), "node")
-    pairs = stage(members.groupBy("region").applyInArrow(_candidates(all_pairs), "a long, b long").distinct(), "pairs")
+    pairs = stage(pairs, "pairs")
     parts = max(1, -(-pairs.count() // PART_PAIRS))
     pairs = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(parts)))
     needed = (pairs.select("part", F.col("a").alias("node")).unionByName(pairs.select("part", F.col("b").alias("node")))
@@ -268,12 +372,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                        "part long, signatures binary, nodes binary")
     regions = stage(blocks.groupBy("part").applyInArrow(_regions, "region long, node long").distinct(), "regions")
 
-    grouped = nodes.withColumn("component", F.col("id"))
-    links = _links(docs, grouped, regions, all_pairs=False)
+    links = _links(docs, nodes, _pivot_pairs(nodes, regions))
     grouped = _with_components(nodes, links)
-    mixed = (regions.join(grouped.select("node", "component"), "node").groupBy("region")
-             .agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high"))
-    more = _links(docs, grouped, regions.join(mixed, "region", "left_semi"), all_pairs=True)
+    more = _links(docs, grouped, _pairs_across(grouped, regions))
     grouped = _with_components(nodes, links.unionByName(more)).select("node", "component", "copies")
 
     found = join_frequent(named.select("doc_id", "node", "size"), grouped, "node", "copies")

@@ -61,6 +61,35 @@ def test_cells_lose_no_close_pair():
     assert want and join.close_pairs(counts.astype(np.int32), np.arange(750)) == want
 
 
+def test_large_regions_are_compared_in_bounded_blocks(spark):
+    chance = np.random.default_rng(3)
+    centres = chance.integers(0, 12, (3, join.DIMENSIONS))
+    # Region 1: one large component and some others. Region 2: three families, each node on its own.
+    # Region 3: nodes too close to split. Region 4: one component, nothing to compare.
+    sizes, rows = {1: 400, 2: 300, 3: 150, 4: 200}, []
+    for region, size in sizes.items():
+        for i in range(size):
+            node = 1000 * region + i
+            centre = centres[i % 3 if region == 2 else 0]
+            counts = np.maximum(0, centre + (chance.random(join.DIMENSIONS) < 0.05)).astype(np.uint32)
+            component = {1: 1000 if i % 20 else node, 4: 4000}.get(region, node)
+            rows.append((region, node, component, bytearray(counts.tobytes())))
+    table = spark.createDataFrame(rows, "region long, node long, component long, counts binary")
+    nodes, regions = table.drop("region"), table.select("region", "node")
+    groups = {}
+    for r in join._blocks_to_compare(nodes, regions, 32).collect():
+        groups.setdefault((r.region, r.left, r.right), set()).add(r.node)
+    assert max(map(len, groups.values())) <= 4 * 32
+
+    vectors = np.stack([np.frombuffer(r[3], np.uint32) for r in rows]).astype(np.int32)
+    for region in sizes:
+        own = [i for i, r in enumerate(rows) if r[0] == region]
+        want = {(rows[own[a]][1], rows[own[b]][1])
+                for a, b in join.close_pairs(vectors[own], np.array([rows[i][2] for i in own]))}
+        met = {(a, b) for g in groups.values() for a in g for b in g if a < b}
+        assert want <= met and bool(want) == (region != 4)
+
+
 def test_elias_fano_access_and_search():
     chance = np.random.default_rng(0)
     for top in (1, 50, 5000, 2 ** 40):
