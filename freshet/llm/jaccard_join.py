@@ -39,7 +39,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm.common import join_frequent, map_arrow, share_package, small_side, stage
+from freshet.llm.common import BROADCAST_ROWS, join_frequent, map_arrow, share_package, small_side, stage
 from freshet.llm.components import connected_components
 from freshet.llm.words import mix, word_hashes
 from freshet.sources.tables import read_table
@@ -54,6 +54,8 @@ DIMENSIONS = 128
 PART_DOCS = 4_000
 #: Pairs of sets that one part compares, on average.
 PART_PAIRS = 500
+#: Parts that one row sends a node's set to, on average at most.
+SENT = 64
 #: Cells up to this size are compared directly; larger ones are split around this many pivots.
 CELL, PIVOTS = 256, 8
 #: Nodes of a region that one block of a comparison holds, on average.
@@ -342,20 +344,52 @@ def _compare(pairs: pa.Table, sets: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
 
+def _dealt(pairs: DataFrame, size: int = PART_PAIRS) -> DataFrame:
+    """``pairs`` with the ``part`` that compares them, about ``size`` pairs each.
+
+    Pairs go by their second node, so its set is sent once. A node with more pairs than a
+    part should hold is spread over several, by its partners.
+    """
+    parts = max(1, -(-pairs.count() // size))
+    busy = stage(pairs.groupBy("b").count().filter(F.col("count") > size)
+                 .select("b", F.ceil(F.col("count") / size).alias("shares")), "busy-nodes")
+    # At most one node in ``size`` pairs is busy.
+    salt = F.pmod(F.xxhash64("a"), F.coalesce("shares", F.lit(1)))
+    return (pairs.join(small_side(busy), "b", "left")
+            .select("a", "b", F.pmod(F.xxhash64("b", salt), F.lit(parts)).alias("part")))
+
+
+def _wanted_sets(needed: DataFrame) -> DataFrame:
+    """``node``, ``share``, ``shares`` and ``parts``: lists of about SENT parts at most that need a node's set."""
+    busy = stage(needed.groupBy("node").count().filter(F.col("count") > SENT)
+                 .select("node", F.ceil(F.col("count") / SENT).alias("shares")), "busy-nodes")
+    shares = F.coalesce("shares", F.lit(1))
+    return (needed.join(small_side(busy), "node", "left")
+            .select("node", "part", shares.alias("shares"), F.pmod(F.xxhash64("part"), shares).alias("share"))
+            .groupBy("node", "share", "shares").agg(F.collect_list("part").alias("parts")))
+
+
 def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Linked pairs of document ids (``a``, ``b``) among ``pairs`` of nodes.
 
-    Pairs are dealt to parts by their second node. Each set is read from its document and
-    sent once to every part that needs it, so a pivot's set is not repeated for each pair.
+    Each set is read from its document and sent once to every part that needs it, so a
+    pivot's set is not repeated for each pair.
     """
-    pairs = stage(pairs, "pairs")
-    parts = max(1, -(-pairs.count() // PART_PAIRS))
-    pairs = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(parts)))
-    needed = (pairs.select("part", F.col("a").alias("node")).unionByName(pairs.select("part", F.col("b").alias("node")))
-              .groupBy("node").agg(F.collect_set("part").alias("parts")))
-    wanted = stage(needed.join(nodes.select("node", "id"), "node"), "wanted-sets")
-    texts = docs.join(small_side(wanted), docs["doc_id"] == wanted["id"]).select("text", "id", "node", "parts")
-    sets = map_arrow(texts, _sets, "part long, node long, id long, set binary")
+    pairs = stage(_dealt(stage(pairs, "pairs")), "dealt-pairs")
+    needed = stage(pairs.select("part", F.col("a").alias("node")).unionByName(pairs.select("part", F.col("b").alias("node")))
+                   .distinct(), "needed-sets")
+    wanted = stage(_wanted_sets(needed).join(nodes.select("node", "id"), "node"), "wanted-sets")
+    # The lists hold one number per row of ``needed``, so that count bounds a broadcast.
+    small = needed.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+
+    def texts(wanted: DataFrame) -> DataFrame:
+        return (docs.join(F.broadcast(wanted) if small else wanted, docs["doc_id"] == wanted["id"])
+                .select("text", "id", "node", "share", "parts"))
+
+    chosen, busy = texts(wanted.filter("shares = 1")), wanted.filter("shares > 1")
+    if not busy.isEmpty():  # its many copies are made by several tasks
+        chosen = chosen.unionByName(texts(busy).repartition("node", "share"))
+    sets = map_arrow(chosen, _sets, "part long, node long, id long, set binary")
     return stage(pairs.groupBy("part").cogroup(sets.groupBy("part")).applyInArrow(_compare, "a long, b long"), "links")
 
 

@@ -90,6 +90,17 @@ def test_large_regions_are_compared_in_bounded_blocks(spark):
         assert want <= met and bool(want) == (region != 4)
 
 
+def test_pairs_of_one_node_are_dealt_to_several_parts(spark):
+    pairs = [(a, 5000) for a in range(2000)] + [(a, 6000 + a) for a in range(2000)]
+    dealt = join._dealt(spark.createDataFrame(pairs, "a long, b long"), 100).collect()
+    assert sorted((r.a, r.b) for r in dealt) == sorted(pairs)
+    assert max(Counter(r.part for r in dealt).values()) <= 600
+    needed = [(part, 1) for part in range(1000)] + [(part, 2) for part in range(3)]
+    wanted = join._wanted_sets(spark.createDataFrame(needed, "part long, node long")).collect()
+    assert sorted((p, r.node) for r in wanted for p in r.parts) == sorted(needed)
+    assert max(len(r.parts) for r in wanted) <= 2 * join.SENT and sum(r.node == 2 for r in wanted) == 1
+
+
 def test_elias_fano_access_and_search():
     chance = np.random.default_rng(0)
     for top in (1, 50, 5000, 2 ** 40):
