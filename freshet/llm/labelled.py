@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from freshet.llm.common import crc_fold
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column, per_class: int) -> DataFrame:
-    """At most ``per_class`` documents of each class (0 and 1): ``text``, ``label``, ``part``.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column, per_class: int,
+                    *extra: str) -> DataFrame:
+    """At most ``per_class`` documents of each class (0 and 1): ``text``, ``label``, ``part``, ``extra``.
 
     ``usable`` is a condition on ``doc_id`` that excludes held-out rows. Documents are taken
     in an order that depends on their id alone. ``part`` (0 .. 3) is a second random split,
@@ -24,7 +25,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
         ids.filter(F.col("label") == c).orderBy(order, "doc_id").limit(per_class) for c in (0, 1)])
     picked = picked.dropDuplicates(["doc_id"]).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(4)))
     # At most 2 * per_class ids, whatever the size of the tables.
-    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label", "part")
+    return docs.select("doc_id", "text", *extra).join(F.broadcast(picked), "doc_id").select("text", "label", "part", *extra)
 
 
 def outside_fold(folds: int, held_out: int) -> Column:

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.llm.common import crc_fold, map_arrow
@@ -98,20 +98,26 @@ class FactorisationMachine:
         return self
 
 
+def _recorded_length(chars_col: str | None) -> Column:
+    return (F.col(chars_col) if chars_col else F.lit(None)).cast("long").alias("n_chars")
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 2000, folds: int = 4,
-                held_out: int = 2) -> FactorisationMachine:
+                held_out: int = 2, chars_col: str | None = None) -> FactorisationMachine:
     """Fit on at most ``per_class`` labelled documents of each class, none from the held-out fold.
 
-    The sample's sparse features, not its texts, come to the driver.
+    The sample's sparse features, not its texts, come to the driver. ``chars_col`` is as in
+    :func:`score_quality`.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [features(t.as_py()) for t in batch.column("text")]
+            rows = [features(t.as_py(), n.as_py()) for t, n in zip(batch.column("text"), batch.column("n_chars"))]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.list_(pa.int64())),
                                               pa.array([r[1] for r in rows], pa.list_(pa.float64())),
                                               batch.column("label")], ["index", "value", "label"])
 
-    sample = labelled_sample(docs, labels, "quality", outside_fold(folds, held_out), per_class)
+    docs = docs.select("doc_id", "text", _recorded_length(chars_col))
+    sample = labelled_sample(docs, labels, "quality", outside_fold(folds, held_out), per_class, "n_chars")
     table = map_arrow(sample, run, "index array<long>, value array<double>, label int").toArrow()
     rows = [(np.asarray(i.values), np.asarray(v.values)) for i, v in zip(table["index"], table["value"])]
     return FactorisationMachine().fit(rows, table["label"].to_numpy().astype(float))
@@ -126,7 +132,6 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, id_col: str = "d
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # fixed size
     kind = docs.schema[id_col].dataType.simpleString()
-    chars = F.col(chars_col).cast("long") if chars_col else F.lit(None).cast("long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = shared.value.score
@@ -134,14 +139,14 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, id_col: str = "d
             scores = [score(t.as_py(), n.as_py()) for t, n in zip(batch.column(1), batch.column(2))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
-    return map_arrow(docs.select(F.col(id_col).alias("doc_id"), text_col, chars.alias("n_chars")), run,
+    return map_arrow(docs.select(F.col(id_col).alias("doc_id"), text_col, _recorded_length(chars_col)), run,
                      f"doc_id {kind}, score double")
 
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document; a quarter of the labels is held out from fitting."""
     docs = read_table(spark, source_dir, "documents")
-    model = fit_quality(docs, read_table(spark, source_dir, "labels"))
+    model = fit_quality(docs, read_table(spark, source_dir, "labels"), chars_col="n_chars")
     return score_quality(docs, model, chars_col="n_chars").select(
         "doc_id", (crc_fold("doc_id", 4) == 2).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -109,3 +109,13 @@ def test_quality_model_on_held_out_documents(spark):
     got = {r.doc_id: r.score for r in quality_model.score_quality(docs, model).collect()}
     assert sum((got[i] >= 0.7) != bool(b) for i, b in enumerate(bad)) >= 0.95 * len(bad)
     assert 0 <= model.score(None) <= 1
+
+
+def test_quality_model_learns_from_the_recorded_length(spark):
+    docs, long = labelled(spark, lambda t: t, lambda t: t)
+    docs = docs.withColumn("chars", F.when(F.col("doc_id") % 5 == 0, 100_000).otherwise(10))
+    labels = spark.createDataFrame(list(enumerate(long)), "doc_id long, quality int")
+    text = docs.first().text
+    gain = lambda model: model.score(text, 100_000) - model.score(text, 10)
+    learnt, unlearnt = (gain(quality_model.fit_quality(docs, labels, chars_col=c)) for c in ("chars", None))
+    assert learnt > 0.1 and learnt > 2 * unlearnt, (learnt, unlearnt)
