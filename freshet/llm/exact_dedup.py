@@ -55,24 +55,39 @@ class DigestIndex:
         (fresh.repartition(self.buckets, "digest").write.mode("append").format("parquet")
          .bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.table))
 
-    def decide(self, batch: DataFrame) -> DataFrame:
-        """``batch`` with ``keep_id``, ``group_size`` and ``kept`` of each row's text."""
-        decided = join_frequent(batch, self.spark.table(self.table).drop("n_chars"), "digest", "group_size")
+    def decide(self, batch: DataFrame, only: bool = False) -> DataFrame:
+        """``batch`` with ``keep_id``, ``group_size`` and ``kept`` of each row's text.
+
+        ``only`` says that the index holds nothing but this batch, so its group sizes are
+        the batch's own and need not be counted again.
+        """
+        known, rows = self.spark.table(self.table).drop("n_chars"), "group_size"
+        if not only:
+            rows = "batch_rows"
+            known = stage(known.join(batch.groupBy("digest").agg(F.count(F.lit(1)).alias(rows)), "digest"), "known-texts")
+        decided = join_frequent(batch, known, "digest", rows).drop("batch_rows")
         return decided.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
 
-def dedup_decisions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Index ``docs`` in a new digest index and return one decision row per document."""
+def dedup_decisions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    index: DigestIndex | None = None) -> DataFrame:
+    """Add ``docs`` to ``index`` and return one decision row per document.
+
+    Texts that the index already has keep their earlier document. Without an index, a new
+    one is made.
+    """
     spark = docs.sparkSession
     batch = stage(digests(docs, id_col, text_col), "digests")
-    index = DigestIndex(spark, f"{new_database(spark, 'digests')}.known_texts")
+    only = index is None
+    index = index or DigestIndex(spark, f"{new_database(spark, 'digests')}.known_texts")
     index.add(batch)
-    return index.decide(batch)
+    return index.decide(batch, only)
 
 
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text stays, with all their columns."""
-    kept = stage(dedup_decisions(docs, id_col, text_col).filter("kept").select("doc_id", "digest"), "kept-texts")
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                index: DigestIndex | None = None) -> DataFrame:
+    """The rows of ``docs`` whose text stays, with all their columns; ``index`` as in :func:`dedup_decisions`."""
+    kept = stage(dedup_decisions(docs, id_col, text_col, index).filter("kept").select("doc_id", "digest"), "kept-texts")
     name = free_name(docs, "_digest")
     keyed = docs.withColumn(name, _digest(text_col))
     same = keyed[id_col].eqNullSafe(kept["doc_id"]) & (keyed[name] == kept["digest"])

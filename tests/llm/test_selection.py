@@ -41,6 +41,14 @@ def test_digest_index_remembers_earlier_batches(spark):
     assert {r.doc_id: r.keep_id for r in index.decide(second).collect()} == {10: 1, 11: 11}
 
 
+def test_copies_of_earlier_texts_are_dropped(spark):
+    index = exact_dedup.DigestIndex(spark, f"{new_database(spark, 'test')}.texts", buckets=4)
+    first, second = documents(spark, ["one", "two"]), documents(spark, ["t w o", "three", "two", "thr ee"], first=10)
+    kept = [sorted(r.doc_id for r in exact_dedup.drop_copies(docs, index=index).collect())
+            for docs in (first, second, second)]
+    assert kept == [[0, 1], [13], [13]]
+
+
 def brute_statistics(text):
     text = text or ""
     words = WORDS.findall(text)
