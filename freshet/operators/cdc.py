@@ -103,10 +103,17 @@ def latest_events(events: DataFrame, key: str, seq: str, cols: Sequence[str]) ->
     """One row per ``key``: the event with the greatest ``seq`` (its NULLs kept).
 
     A max over a struct led by ``seq`` combines partially before the shuffle,
-    so a key with many events never gathers them in one place.
+    so a key with many events never gathers them in one place. Two different
+    latest events of one key at one time raise an error, as either could be the last.
     """
     packed = F.struct(F.col(seq), *[F.col(c) for c in cols])
-    return (events.groupBy(key).agg(F.max(packed).alias("_e"))
+    # Of the latest events, the greatest and the least digest agree if all are copies.
+    digest = F.xxhash64(*[part for c in cols for part in (F.col(c).isNull(), F.col(c))])
+    greatest = F.max(F.struct(F.col(seq), digest.alias("d")))["d"]
+    least = F.bitwise_not(F.max(F.struct(F.col(seq), F.bitwise_not(digest).alias("d")))["d"])
+    tie = F.raise_error(F.concat(F.lit(f"different events for {key} "), F.col(key).cast("string"), F.lit(" at one time")))
+    return (events.groupBy(key).agg(F.max(packed).alias("_e"), (greatest == least).alias("_same"))
+            .select(key, F.when(F.col("_same"), F.col("_e")).otherwise(tie).alias("_e"))
             .select(key, *[F.col(f"_e.{c}").alias(c) for c in [seq, *cols]]))
 
 

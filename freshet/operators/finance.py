@@ -8,9 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from freshet.functions.periods import shift_period_value
-from freshet.operators.tables import assert_same_columns
+from freshet.operators.stored import StoredTable
+from freshet.operators.tables import assert_same_columns, create_table_like
 
 RUN = "RunPeriodFiscal"
 DIMENSIONS = ["CurrencyISOCode", "PartitionMonth", "FiscalPeriodId", "FinancialYearName", "LedgerTypeName",
@@ -191,9 +193,10 @@ class SnapshotTable:
 
     def __init__(self, spark: SparkSession, table: str):
         self.spark, self.table = spark, table
+        self.stored = StoredTable(spark, table)
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.table)
+        return self.stored.exists()
 
     def create_like(self, df: DataFrame) -> None:
         """Create the table with ``df``'s columns if absent."""
@@ -206,6 +209,7 @@ class SnapshotTable:
         """Stored run periods, from the catalog's partition list (no data read)."""
         if not self.exists():
             return []
+        self.stored.recover()
         return sorted(int(r[0].split("=", 1)[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.table}").collect())
 
     def latest(self) -> int | None:
@@ -213,7 +217,7 @@ class SnapshotTable:
         return periods[-1] if periods else None
 
     def read(self, period: int | None = None) -> DataFrame:
-        df = self.spark.table(self.table)
+        df = self.stored.read()
         if period is not None:
             df = df.filter(F.col(RUN) == period)
         return df.drop("_run_id")
@@ -225,33 +229,25 @@ class SnapshotTable:
 
     def record_run(self, period: int, outcome: str, rows: int, run_id: str, latest_before: int | None) -> None:
         """Append one row to the run log (creating it when absent)."""
-        schema = ("load_order bigint, RunPeriodFiscal int, outcome string, rows_written bigint, "
-                  "latest_before int, run_id string")
-        if not self.spark.catalog.tableExists(self.run_log):
-            self.spark.createDataFrame([], schema).write.format("parquet").saveAsTable(self.run_log)
+        schema = T.StructType.fromDDL("load_order bigint, RunPeriodFiscal int, outcome string, rows_written bigint, "
+                                      "latest_before int, run_id string")
+        create_table_like(self.spark, self.run_log, schema)
         order = self.spark.table(self.run_log).count() + 1
-        row = [(order, int(period), outcome, int(rows), latest_before, run_id)]
-        self.spark.createDataFrame(row, schema).write.insertInto(self.run_log)
+        row = [order, int(period), outcome, int(rows), latest_before, run_id]
+        self.spark.range(0, 1, 1, 1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema)]) \
+            .write.insertInto(self.run_log)
 
     def runs(self) -> DataFrame:
         return self.spark.table(self.run_log)
 
     def write_period(self, df: DataFrame, period: int, run_id: str) -> int:
-        """Replace the partition ``period`` with ``df`` (static overwrite, so an
-        empty ``df`` empties it). ``df`` is staged in the checkpoint folder
-        first, so it may read this table and a retry restarts from the stage. A
-        period without rows is dropped, so the stored periods are those with data."""
-        staged = df.withColumn("_run_id", F.lit(run_id)).checkpoint(eager=True)
-        rows = staged.count()
-        view = f"_stage_{uuid.uuid4().hex}"
-        staged.createOrReplaceTempView(view)
-        cols = ", ".join(f"`{c}`" for c in self.spark.table(self.table).columns if c != RUN)
-        self.spark.sql(f"INSERT OVERWRITE TABLE {self.table} PARTITION ({RUN} = {int(period)}) "
-                       f"SELECT {cols} FROM {view}")
-        self.spark.catalog.dropTempView(view)
-        if rows == 0:
-            self.drop_periods([period])
-        return rows
+        """Replace the partition ``period`` with ``df``, which may read this table.
+
+        A period without rows is dropped, so the stored periods are those with data.
+        Returns the number of rows.
+        """
+        rows = df.withColumn(RUN, F.lit(period).cast("int")).withColumn("_run_id", F.lit(run_id))
+        return self.stored.replace(rows, [(period,)])
 
     def drop_periods(self, periods: Sequence[int]) -> None:
         for p in periods:
@@ -297,6 +293,31 @@ def apply_retention(snapshots: SnapshotTable, months: int = 13) -> list[int]:
     return expired
 
 
+def restate_rates(snapshots: SnapshotTable, rates: DataFrame, run_period: int) -> int:
+    """Convert every stored run at the budget rates of ``run_period``; returns the rows changed.
+
+    Rows in USD, in a currency without a rate in that run, or with the same rate already
+    stay as they are. A rate of 0 makes the USD values NULL.
+    """
+    source = (usd_rate(rates).filter((F.col(RUN) == run_period) & F.col("_stored_rate").isNotNull())
+              .select("CurrencyISOCode", "_stored_rate"))
+    rate = F.col("source._stored_rate")
+    updates = {f"{m}_USD": F.when(rate != 0, F.col(f"target.{m}").cast("double") / rate.cast("double")) for m in METRICS}
+    other = (F.col("target.CurrencyISOCode") != "USD") & ~F.col(f"target.{RATE}").eqNullSafe(rate)
+    return snapshots.stored.update(source, ["CurrencyISOCode"], {RATE: rate, **updates}, other)
+
+
+def drop_stale_forecasts(snapshots: SnapshotTable, calendar: DataFrame) -> int:
+    """Delete stored forecasts of months that were closed in their own run; returns how many.
+
+    A month is closed in a run when all its days in that run's calendar are. Months
+    without days there stay.
+    """
+    closed = (calendar.groupBy(F.col("extract_period").alias(RUN), "FiscalPeriodId")
+              .agg(F.bool_and("PeriodClosed").alias("closed")).filter("closed"))
+    return snapshots.stored.delete(F.col("LedgerTypeName") == "Forecast", closed, [RUN, "FiscalPeriodId"])
+
+
 def monthly_run(snapshots: SnapshotTable, incoming: DataFrame, period: int, retention: int = 13,
                 run_id: str | None = None) -> str:
     """One monthly run: first load, or reconcile with the stored previous

@@ -12,22 +12,23 @@ Two equivalent ways to build it:
 
 The stored dimension is partitioned by ``effective_to``: current versions live
 in the NULL partition, closed ones in the partition of the day they closed.
-Applying date ``d`` rewrites only the current partition and partition ``d`` in
-one dynamic-overwrite write, so closed history is never read or rewritten and
-a retried apply overwrites the same two partitions.
+Applying date ``d`` replaces only the current partition and partition ``d``, so
+closed history is never read or rewritten. An apply that stops between the two is
+finished when the dimension is opened again (:class:`StoredTable`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freshet.functions.hashing import record_hash, rows_differ
-from freshet.operators.cdc import END, START, event_history, with_neighbours
-from freshet.operators.tables import add_surrogate_keys, overwrite_partitions
+from freshet.operators.cdc import END, PART, START, event_history, with_neighbours
+from freshet.operators.stored import StoredTable
+from freshet.operators.tables import add_surrogate_keys
 
 KEY = "customer_id"
 TRACKED = ["customer_name", "email", "city", "state", "postal_code", "phone"]
@@ -88,7 +89,8 @@ def apply_snapshot(current: DataFrame, snapshot: DataFrame, as_of, max_sk: int,
     snapshot row is closed at ``as_of`` and a new version opens; new keys get a
     first version. Keys missing from the snapshot and unchanged keys keep their
     version, so re-applying the same snapshot changes nothing. Two different rows
-    for one key raise an error, as either could be the right one.
+    for one key raise an error, as either could be the right one, and so does a row
+    without a key.
 
     The full join of current versions and snapshot rows (one shuffle on the
     key) is staged once in the checkpoint folder with its change flags; kept
@@ -101,7 +103,8 @@ def apply_snapshot(current: DataFrame, snapshot: DataFrame, as_of, max_sk: int,
     low, high = F.col("_low"), F.col("_high")
     conflict = F.raise_error(F.concat(F.lit(f"different snapshot rows for {key} "), F.col(key).cast("string")))
     snap = (snapshot.groupBy(key).agg(F.min(F.struct(*tracked)).alias("_low"), F.max(F.struct(*tracked)).alias("_high"))
-            .select(key, F.when(F.col(key).isNull() | low.eqNullSafe(high), low).otherwise(conflict).alias("_row"))
+            .select(key, F.when(F.col(key).isNull(), F.raise_error(F.lit(f"snapshot row without {key}")))
+                    .when(low.eqNullSafe(high), low).otherwise(conflict).alias("_row"))
             .select(key, "_row.*"))
     joined = current.alias("c").join(snap.alias("s"), F.col(f"c.{key}") == F.col(f"s.{key}"), "full")
     has_cur, has_snap = F.col(f"c.{sk}").isNotNull(), F.col(f"s.{key}").isNotNull()
@@ -139,9 +142,10 @@ class DimensionTable:
                                    + [schema["effective_to"]])
             (spark.createDataFrame([], ordered).write.format("parquet")
              .partitionBy("effective_to").saveAsTable(table))
+        self.stored = StoredTable(spark, table)
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.table).select(*self.columns)
+        return self.stored.read().select(*self.columns)
 
     def current(self) -> DataFrame:
         """Current versions only; the filter prunes to the NULL partition."""
@@ -172,7 +176,7 @@ class DimensionTable:
         return snapshot.filter(F.col(self.key).isNotNull()).alias("s").join(valid.alias("v"), same, "left_anti")
 
     def apply(self, snapshot: DataFrame, as_of, redo: bool = False) -> None:
-        """Apply the snapshot rows of one date, rewriting two partitions in one write.
+        """Apply the snapshot rows of one date, replacing two partitions.
 
         With ``redo`` (``as_of`` must be the latest applied date) the date is
         recomputed from the state before it, with the rows it already applied
@@ -198,10 +202,41 @@ class DimensionTable:
             max_sk = latest_before.agg(F.max(self.sk)).first()[0] or 0
         else:
             current, max_sk = self.current(), self.max_sk()
-        # The versions come from stages in the checkpoint folder, not from the
-        # partitions the write below replaces.
-        overwrite_partitions(apply_snapshot(current, snapshot, as_of, max_sk, self.key, self.tracked, self.sk),
-                             self.table)
+        self.stored.replace(apply_snapshot(current, snapshot, as_of, max_sk, self.key, self.tracked, self.sk))
+
+
+def attach_version(facts: DataFrame, history: DataFrame, on: str, cols: Sequence[str], key: str = KEY,
+                   partitions: int | None = None) -> DataFrame:
+    """``facts`` with ``cols`` of the version of their ``key`` that is valid on the date ``on``.
+
+    One row per fact. ``cols`` are NULL when no version is valid, or when key or date are.
+
+    Facts and versions are range-partitioned together by key and date, so the facts of one
+    very frequent key are dealt to many tasks. Each fact takes the last version before it in its
+    partition, or else the last one of all earlier partitions, of which there is one row each.
+    """
+    n = partitions or int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fact, version = F.struct(*facts.columns), F.struct(F.col("effective_to").alias("_until"), *cols)
+    # Versions come first on their day; the facts of one day are spread by a hash.
+    turn = F.shiftrightunsigned(F.xxhash64(*facts.columns), 2) + 1
+    rows = (history.select(F.col(key).alias("_key"), F.col("effective_from").alias("_at"),
+                           F.lit(0).cast("long").alias("_turn"), version.alias("_version"))
+            .unionByName(facts.select(F.col(key).alias("_key"), F.col(on).alias("_at"), turn.alias("_turn"),
+                                      fact.alias("_fact")), allowMissingColumns=True))
+    order = ["_key", "_at", "_turn"]
+    ranged = (rows.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order])
+              .withColumn(PART, F.spark_partition_id()).checkpoint(eager=True))
+    found = F.last("_version", ignorenulls=True).over(
+        Window.partitionBy(PART, "_key").orderBy("_at", "_turn").rowsBetween(Window.unboundedPreceding, 0))
+    last = F.max(F.when(F.col("_version").isNotNull(), F.struct("_key", "_at", "_version")))
+    earlier = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ranged.groupBy(PART).agg(last.alias("_last"))  # one row per partition
+               .select(PART, F.max("_last").over(earlier).alias("_carried")))
+    valid = F.coalesce("_found", F.when(F.col("_carried._key") == F.col("_key"), F.col("_carried._version")))
+    return (ranged.withColumn("_found", found).filter(F.col("_fact").isNotNull())
+            .join(F.broadcast(carried), PART, "left").select("_fact", "_at", valid.alias("_valid"))
+            .withColumn("_open", F.col("_valid._until").isNull() | (F.col("_valid._until") > F.col("_at")))
+            .select("_fact.*", *[F.when(F.col("_open"), F.col(f"_valid.{c}")).alias(c) for c in cols]))
 
 
 def change_feed(history: DataFrame, key: str = KEY, sk: str = SK) -> DataFrame:

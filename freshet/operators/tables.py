@@ -1,5 +1,4 @@
-"""Table maintenance on Parquet: materialize, replace, keyed upsert, surrogate keys,
-deletes, schema-widening appends and schema checks.
+"""Table maintenance on Parquet: materialize, replace, surrogate keys, updates, deletes, schema-widening appends and schema checks.
 
 Stock Spark has no MERGE, DELETE or identity column for Parquet tables, so each
 is a DataFrame rewrite here. Rewrites never read and write the same files in one
@@ -72,35 +71,6 @@ def key_bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def upsert_latest(spark: SparkSession, table: str, increment: DataFrame, key: str,
-                  order: Sequence[str], buckets: int = 64) -> DataFrame:
-    """Keyed upsert: each ``key`` keeps the row that is greatest by ``order``.
-
-    Matched keys take the increment's row when it is greater, new keys are
-    inserted. The table is partitioned by a hash bucket of ``key``; only the
-    buckets the increment touches are read and overwritten, so a small
-    increment rewrites a small part of a large table. Because the result is a
-    maximum, applying an increment twice (a replay) changes nothing and
-    increments may arrive in any order.
-    """
-    cols = increment.columns
-    rest = [c for c in cols if c != key and c not in order]
-    packed = F.struct(*[F.col(c) for c in list(order) + rest])
-    staged = increment.withColumn(BUCKET, key_bucket(key, buckets)).checkpoint(eager=True)
-    touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
-    if not table_exists(spark, table):
-        create_table_like(spark, table, staged.schema, partition_by=[BUCKET])
-    if not touched:
-        return spark.table(table).drop(BUCKET)
-    current = spark.table(table).filter(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
-    merged = (current.unionByName(staged).groupBy(BUCKET, key).agg(F.max(packed).alias("_row"))
-              .select(key, *[F.col(f"_row.{c}").alias(c) for c in list(order) + rest], BUCKET)
-              .select(*cols, BUCKET))
-    # Cut lineage: the write replaces the partitions it was computed from.
-    overwrite_partitions(merged.checkpoint(eager=True), table)
-    return spark.table(table).drop(BUCKET)
-
-
 def append_merge_schema(spark: SparkSession, df: DataFrame, table: str) -> int:
     """Append ``df`` to ``table`` by column name, first adding columns it lacks.
 
@@ -191,6 +161,14 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
         df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
 
 
+def matched_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], condition: Column | None = None,
+                 how: str = "inner") -> DataFrame:
+    """``target`` joined with ``source`` on ``keys``, the sides named ``target`` and ``source``."""
+    joined = target.alias("target").join(
+        source.alias("source"), [F.col(f"target.{k}") == F.col(f"source.{k}") for k in keys], how)
+    return joined if condition is None else joined.filter(condition)
+
+
 def update_matched(target: DataFrame, source: DataFrame, keys: Sequence[str], updates: dict[str, Column],
                    condition: Column | None = None) -> DataFrame:
     """``target`` with its rows that match ``source`` on ``keys`` updated.
@@ -206,8 +184,7 @@ def update_matched(target: DataFrame, source: DataFrame, keys: Sequence[str], up
                 .join(target.select(*keys).distinct(), list(keys), "left_semi"))
     if not repeated.isEmpty():
         raise ValueError(f"several source rows match one target row on {list(keys)}")
-    matched = (target.alias("target").join(
-        source.alias("source"), [F.col(f"target.{k}") == F.col(f"source.{k}") for k in keys], "left"))
+    matched = matched_rows(target, source, keys, how="left")
     hit = F.col(f"source.{keys[0]}").isNotNull()
     if condition is not None:
         hit = hit & F.coalesce(condition, F.lit(False))

@@ -14,8 +14,11 @@ from freshet.functions.quality import email_is_valid
 from freshet.operators.history import (KEY, SK, TRACKED, DimensionTable, change_feed, dimension_schema,
                                        history_violations, snapshot_history, snapshot_versions,
                                        stage_snapshots)
+from freshet.operators.stored import StoredTable, upsert_latest
+from freshet.operators.tables import add_surrogate_keys
 from freshet.session import new_database, run_dir
 from freshet.sources.tables import read_table, stream_table
+from freshet.streaming.runner import run_available
 from freshet.streaming.snapshots import SnapshotStream
 
 SNAPSHOTS = "customer_snapshots"
@@ -316,3 +319,60 @@ def customer_dim_scd2_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 CUSTOMER_DIM_SCD2_STREAM_SQL = CUSTOMER_DIM_SCD2_SQL
+
+
+def customer_history_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The type-2 history in reading order: a customer's versions together, oldest first."""
+    numbered = add_surrogate_keys(snapshot_history(_snapshots(spark, source_dir)), [KEY, "effective_from"], "position")
+    return numbered.orderBy("position").select("position", SK, "city", "phone", "effective_from", "effective_to",
+                                               "is_current")
+
+
+CUSTOMER_HISTORY_ORDERED_SQL = f"""
+WITH {_VERSIONS_CTE}
+SELECT row_number() OVER (ORDER BY customer_id, effective_from) AS position, customer_sk, city, phone,
+       effective_from, effective_to, is_current
+FROM dim ORDER BY position
+"""
+
+VALID_EMAILS = "customers_with_valid_email"
+
+
+class MailingList:
+    """Each customer's latest valid email address, kept from a stream of snapshot rows.
+
+    Rows without a valid address never reach the list, so they cannot overwrite one.
+    """
+
+    def __init__(self, spark: SparkSession, table: str, checkpoint: str):
+        self.spark, self.table, self.checkpoint = spark, table, checkpoint
+
+    def run(self, snapshots: DataFrame) -> None:
+        """Apply what the stream has not delivered before, read through a named view."""
+        snapshots.filter(email_is_valid(F.col("email"))).createOrReplaceTempView(VALID_EMAILS)
+        rows = self.spark.sql(f"SELECT {KEY}, customer_name, email, snapshot_date AS valid_on FROM {VALID_EMAILS}")
+        run_available(rows, self.checkpoint, self.apply_batch)
+        self.spark.catalog.dropTempView(VALID_EMAILS)
+
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        upsert_latest(self.spark, self.table, rows, KEY, ["valid_on"])
+
+    def read(self) -> DataFrame:
+        return StoredTable(self.spark, self.table).read().select(KEY, "customer_name", "email", "valid_on")
+
+
+def customer_mailing_list_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mailing list after the whole stream; the second run finds nothing new."""
+    mailing = MailingList(spark, f"{new_database(spark, 'mailing_list')}.mailing_list",
+                          f"{run_dir(spark, 'mailing_list')}/checkpoint")
+    for _ in range(2):
+        mailing.run(stream_table(spark, source_dir, SNAPSHOTS, maxFileAge="36500d"))
+    return mailing.read()
+
+
+CUSTOMER_MAILING_LIST_STREAM_SQL = f"""
+SELECT customer_id, customer_name, email, snapshot_date AS valid_on FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY snapshot_date DESC) AS rn
+  FROM customer_snapshots WHERE {_EMAIL_SQL}) t
+WHERE rn = 1
+"""

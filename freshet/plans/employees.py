@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.operators.cdc import (END, START, event_history, history_law_violations, latest_events, version_at,
@@ -216,3 +216,15 @@ FROM months m JOIN hist h
  AND (h.__END_AT IS NULL OR CAST(m.month_start AS TIMESTAMP) < h.__END_AT)
 GROUP BY ALL
 """
+
+
+def history_with_leavers(spark: SparkSession, changes: DataFrame, root: str, leaving: Column) -> DataFrame:
+    """Type-2 history from a change stream in which ``leaving`` marks leaving notices.
+
+    A notice closes the open version, and a later record opens a new one after a gap.
+    Notices are stored as events like all others, so a late record that is older than a
+    notice brings nobody back.
+    """
+    flow = ChangeFlow(spark, root, KEY, SEQ, [*COLS, "has_left"])
+    flow.run(changes.withColumn("has_left", leaving))
+    return flow.read().filter("NOT has_left").select(KEY, *COLS, START, END)

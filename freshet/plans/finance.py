@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from freshet.functions.periods import date_to_period, period_label, period_to_date, shift_period
 from freshet.operators.finance import (DIMENSIONS, METRIC_CODES, METRICS, RATE, RECONCILE_KEYS, RUN,
                                        SNAPSHOT_COLUMNS, USD_METRICS, LedgerStar, SnapshotTable, apply_retention,
-                                       convert_to_usd, ledger_metrics, load_period, monthly_run, reconcile,
-                                       usd_rate)
+                                       convert_to_usd, drop_stale_forecasts, ledger_metrics, load_period,
+                                       monthly_run, reconcile, restate_rates, usd_rate)
 from freshet.operators.tables import materialize
 from freshet.session import new_database, run_dir
 from freshet.sources.tables import read_table
@@ -100,13 +100,40 @@ def period_retention(spark: SparkSession, source_dir: str, months: int = RETENTI
     return snapshots.read().select(*SNAPSHOT_COLUMNS)
 
 
-def finance_monthly_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the monthly job for every extract in order against one table."""
+def run_all_months(spark: SparkSession, source_dir: str, job: str) -> SnapshotTable:
+    """Run the monthly job for every extract in order against one new table."""
     star = read_star(spark, source_dir)
-    usd = stored_metrics_usd(spark, star, "finance_monthly_run")
-    snapshots = SnapshotTable(spark, f"{new_database(spark, 'finance_monthly')}.snapshots")
+    usd = stored_metrics_usd(spark, star, job)
+    snapshots = SnapshotTable(spark, f"{new_database(spark, job)}.snapshots")
     for p in run_periods(star):
         monthly_run(snapshots, usd.filter(F.col(RUN) == p), p, RETENTION_MONTHS, run_id=uuid.uuid4().hex)
+    return snapshots
+
+
+def finance_monthly_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The snapshot table after the monthly job has run for every extract."""
+    return run_all_months(spark, source_dir, "finance_monthly").read().select(*SNAPSHOT_COLUMNS)
+
+
+def finance_constant_currency(spark: SparkSession, source_dir: str, period: int = RECONCILE_PERIOD) -> DataFrame:
+    """All stored snapshots restated at the budget rates of one run.
+
+    USD values of different runs then compare without exchange rate effects. Only
+    runs that hold a row with another rate are rewritten.
+    """
+    snapshots = load_sequence(spark, source_dir, "constant_currency")
+    restate_rates(snapshots, read_table(spark, source_dir, "budget_rates"), period)
+    return snapshots.read().select(*SNAPSHOT_COLUMNS)
+
+
+def finance_drop_stale_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly snapshots without forecasts of months that were closed by then.
+
+    Reconciliation carries unpaired forecasts into later runs; once their month is closed,
+    actuals have taken their place.
+    """
+    snapshots = run_all_months(spark, source_dir, "stale_forecasts")
+    drop_stale_forecasts(snapshots, read_table(spark, source_dir, "fiscal_calendar"))
     return snapshots.read().select(*SNAPSHOT_COLUMNS)
 
 
@@ -259,6 +286,16 @@ usd AS (
 LEDGER_METRICS_SQL = f"WITH {STAR_CTE} SELECT * FROM metrics"
 LEDGER_METRICS_USD_SQL = f"WITH {STAR_CTE} SELECT * FROM usd"
 PERIOD_LOAD_SEQUENCE_SQL = LEDGER_METRICS_USD_SQL
+_RESTATED_SQL = ", ".join(f"CASE WHEN n.rate IS NULL THEN {m}_USD WHEN n.rate <> 0 "
+                          f"THEN CAST({m} AS DOUBLE) / CAST(n.rate AS DOUBLE) END AS {m}_USD" for m in METRICS)
+FINANCE_CONSTANT_CURRENCY_SQL = f"""
+WITH {STAR_CTE},
+n AS (SELECT TargetCurrencyKey, {RATE} AS rate FROM budget_rates
+      WHERE extract_period = {RECONCILE_PERIOD} AND TargetCurrencyKey <> 'USD')
+SELECT RunPeriodFiscal, {_DIMS_SQL}, {", ".join(METRICS)},
+       CAST(coalesce(n.rate, {RATE}) AS DECIMAL(18,6)) AS {RATE}, {_RESTATED_SQL}
+FROM usd LEFT JOIN n ON n.TargetCurrencyKey = usd.CurrencyISOCode
+"""
 PERIOD_RETENTION_SQL = f"""
 WITH {STAR_CTE}, latest AS (SELECT max(RunPeriodFiscal) AS p FROM usd)
 SELECT usd.* FROM usd, latest

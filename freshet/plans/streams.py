@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from freshet.operators.sales import cast_revenue, uplift_revenue, uplifted
-from freshet.plans.sales import refresh_sales_stages
+from freshet.operators.sales import TIE_BREAK, cast_revenue, uplift_revenue, uplifted
+from freshet.plans.sales import SALES_LATEST_UPSERT_SQL, refresh_sales_stages
 from freshet.session import new_database, run_dir
 from freshet.sources.tables import read_table, stream_table
 from freshet.streaming.fan_in import FanInTarget
 from freshet.streaming.runner import append_available
-from freshet.streaming.totals import RunningTotals
+from freshet.streaming.totals import CorrectedTotals, RunningTotals
 
 SALES = "shop_sales"
 BRANDED_FEEDS = ["alder", "birch"]
@@ -102,6 +102,23 @@ FROM shop_sales WHERE feed IN ('alder', 'birch') GROUP BY feed, store_id
 """
 
 
+def store_revenue_corrected_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Uplifted revenue per store, each sale counted once with its latest delivered values."""
+    job = "store_revenue_corrected"
+    totals = CorrectedTotals(spark, new_database(spark, job), f"{run_dir(spark, job)}/checkpoint", "sale_id",
+                             ["loaded_at", *TIE_BREAK], "store_id", "revenue")
+    for _ in range(2):
+        totals.run(stream_table(spark, source_dir, SALES, **STREAM_OPTIONS))
+    return totals.read().select("store_id", uplifted(F.col("total")).alias("revenue_per_store"),
+                                F.col("keys").alias("sales"))
+
+
+STORE_REVENUE_CORRECTED_STREAM_SQL = f"""
+SELECT store_id, SUM(CAST(revenue AS DOUBLE) * 1.25) AS revenue_per_store, COUNT(*) AS sales
+FROM ({SALES_LATEST_UPSERT_SQL}) latest GROUP BY store_id
+"""
+
+
 def stage_profile(pipeline: str, stage: str, df: DataFrame, revenue: str) -> DataFrame:
     """Rows and revenue total per store of one stored stage (NULL store_id is its own group)."""
     return (df.groupBy("store_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -42,3 +42,14 @@ def new_database(spark: SparkSession, job: str) -> str:
     location = f"{work_root(spark)}/freshet/databases/{name}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet into a new folder of the work root and read it back.
+
+    This cuts lineage in storage that outlives executors, and later scans get
+    column pruning and filter push-down.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

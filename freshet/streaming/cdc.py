@@ -9,28 +9,25 @@ State lives in Parquet below a root folder:
 * ``target/``  the maintained table, partitioned by key bucket.
 
 A batch touches only the buckets of the keys it carries. For a history it
-rebuilds those buckets from their stored events, so a late event splits or
-revives versions exactly as if it had arrived in order; for a latest-row table
-it takes the maximum by sequence, which is also order-free. Either way the
-result depends only on the set of events.
+rebuilds those keys from their stored events and copies the buckets' other keys, so
+a late event splits or revives versions exactly as if it had arrived in order; for
+a latest-row table it takes the maximum by sequence, which is also order-free.
+Either way the result depends only on the set of events. A batch that stops while
+it replaces buckets is finished when the flow is opened again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.operators.cdc import event_history, latest_events
+from freshet.operators.cdc import END, START, event_history, latest_events
+from freshet.operators.stored import StoredFolder
 from freshet.operators.tables import BUCKET, key_bucket, session_conf
 from freshet.streaming.runner import run_available
 
-def _overwrite_buckets(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    with session_conf(df.sparkSession, spark__sql__sources__partitionOverwriteMode="dynamic"):
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-
 
 class ChangeFlow:
     """Apply a change stream keyed by ``key`` and ordered by ``seq``.
@@ -49,7 +46,8 @@ class ChangeFlow:
         self.key, self.seq, self.cols = key, seq, list(cols)
         self.mode, self.keep_unchanged, self.buckets = mode, keep_unchanged, buckets
         self.events_path = f"{self.root}/events"
-        self.target_path = f"{self.root}/target"
+        stored = [START, END] if mode == "history" else [seq]
+        self.target = StoredFolder(spark, f"{self.root}/target", [key, *self.cols, *stored, BUCKET], [BUCKET])
         self.checkpoint = f"{self.root}/checkpoint"
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -59,31 +57,21 @@ class ChangeFlow:
         touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
         if not touched:
             return
+        in_bucket, keys = F.col(BUCKET).isin(touched), staged.select(self.key).distinct()
+        stored = self.target.read().filter(in_bucket) if self.target.exists() else None
         if self.mode == "history":
-            _overwrite_buckets(staged, self.events_path, [BUCKET, "_batch"])
-            events = self.spark.read.parquet(self.events_path).filter(F.col(BUCKET).isin(touched))
+            with session_conf(staged.sparkSession, spark__sql__sources__partitionOverwriteMode="dynamic"):
+                staged.write.mode("overwrite").partitionBy(BUCKET, "_batch").parquet(self.events_path)
+            events = self.spark.read.parquet(self.events_path).filter(in_bucket).join(keys, self.key, "left_semi")
             out = event_history(events, self.key, self.seq, self.cols, self.keep_unchanged)
+            if stored is not None:
+                out = out.unionByName(stored.drop(BUCKET).join(keys, self.key, "left_anti"))
         else:
             incoming = staged.drop("_batch", BUCKET)
-            if self._target_exists():
-                incoming = incoming.unionByName(self._target_rows(touched))
+            if stored is not None:
+                incoming = incoming.unionByName(stored.drop(BUCKET))
             out = latest_events(incoming, self.key, self.seq, self.cols)
-        # Cut lineage: the write replaces the buckets it was computed from.
-        out = out.withColumn(BUCKET, key_bucket(self.key, self.buckets)).checkpoint(eager=True)
-        _overwrite_buckets(out, self.target_path, [BUCKET])
-
-    def _target_exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.target_path).schema
-            return True
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return False
-
-    def _target_rows(self, buckets: list[int]) -> DataFrame:
-        return (self.spark.read.parquet(self.target_path).filter(F.col(BUCKET).isin(buckets))
-                .select(self.key, self.seq, *self.cols))
+        self.target.replace(out.withColumn(BUCKET, key_bucket(self.key, self.buckets)))
 
     def run(self, stream: DataFrame) -> None:
         """Apply everything the stream has that this flow has not seen yet."""
@@ -91,4 +79,4 @@ class ChangeFlow:
 
     def read(self) -> DataFrame:
         """The maintained table, without the bucket column."""
-        return self.spark.read.parquet(self.target_path).drop(BUCKET)
+        return self.target.read().drop(BUCKET)

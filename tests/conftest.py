@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 TABLES = ["shop_sales", "landing_files", "customer_snapshots", "employee_changes", "ledger_entries",
           "ledger_customers", "product_master", "profit_centres", "ledger_types", "geographies",
-          "fiscal_calendar", "budget_rates"]
+          "fiscal_calendar", "budget_rates", "orders"]
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from freshet.functions.quality import email_is_valid
-from freshet.operators.history import DimensionTable, dimension_schema, snapshot_history
+from freshet.operators.history import DimensionTable, attach_version, dimension_schema, snapshot_history
 from freshet.plans import customers as cu
 from freshet.session import new_database
 from tests.oracle import assert_matches, canonical
@@ -21,6 +21,8 @@ CASES = [
     (cu.customer_version_counts, cu.CUSTOMER_VERSION_COUNTS_SQL),
     (cu.customer_email_check, cu.CUSTOMER_EMAIL_CHECK_SQL),
     (cu.customer_email_quality, cu.CUSTOMER_EMAIL_QUALITY_SQL),
+    (cu.customer_history_ordered, cu.CUSTOMER_HISTORY_ORDERED_SQL),
+    (cu.customer_mailing_list_stream, cu.CUSTOMER_MAILING_LIST_STREAM_SQL),
 ]
 
 
@@ -103,3 +105,37 @@ def test_email_shapes(spark):
     df = spark.createDataFrame([(e,) for e, _ in cases], "email string")
     got = [r.v for r in df.select(email_is_valid(F.col("email")).alias("v")).collect()]
     assert got == [v for _, v in cases]
+
+
+def test_history_is_returned_in_order(spark, sf_small):
+    rows = cu.customer_history_ordered(spark, sf_small).collect()
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    keys = {r.customer_sk: r.customer_id for r in cu.customer_dim_scd2(spark, sf_small).collect()}
+    order = [(keys[r.customer_sk], r.effective_from) for r in rows]
+    assert order == sorted(order)
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 0, 2)])
+def test_mailing_list_in_any_order(spark, tmp_path, order):
+    # Made-up addresses; the second and third rows of customer 1 have none that is valid.
+    snaps = [[(1, "A", "a@b.org", D1), (2, "B", "no address", D1)], [(1, "Z", None, D2), (2, "B", "b@b.org", D2)],
+             [(1, "Z", "a@@b", D3), (2, "C", "b@b.org", D3), (3, "D", None, D3)]]
+    schema = "customer_id long, customer_name string, email string, snapshot_date date"
+    mailing = cu.MailingList(spark, f"{new_database(spark, 'test_mailing')}.m", str(tmp_path / "ck"))
+    for i in order:
+        spark.createDataFrame(snaps[i], schema).write.parquet(str(tmp_path / "in" / str(i)))
+        mailing.run(spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(str(tmp_path / "in")))
+    assert sorted(map(tuple, mailing.read().collect())) == [(1, "A", "a@b.org", D1), (2, "C", "b@b.org", D3)]
+
+
+def test_versions_on_a_date_with_a_very_frequent_customer(spark):
+    day = lambda n: dt.date(2025, 1, 1) + dt.timedelta(days=n)
+    versions = [(1, day(5 * i), day(5 * i + 5) if i < 9 else None, f"city {i}") for i in range(1, 10)]
+    versions += [(2, day(3), day(6), "gone"), (3, day(0), None, None)]
+    history = spark.createDataFrame(versions, "customer_id long, effective_from date, effective_to date, city string")
+    facts = [(i, 1, day(i % 60)) for i in range(600)] + [(700 + i, 2, day(i)) for i in range(9)]
+    facts += [(800, 3, day(0)), (801, 4, day(1)), (802, None, day(1)), (803, 1, None)]
+    got = attach_version(spark.createDataFrame(facts, "n long, customer_id long, day date"), history, "day", ["city"],
+                         partitions=7)
+    valid = lambda key, on: next((city for k, a, b, city in versions if k == key and on and a <= on and (not b or on < b)), None)
+    assert sorted(map(tuple, got.collect())) == sorted((n, k, on, valid(k, on)) for n, k, on in facts)

@@ -91,3 +91,19 @@ def test_two_different_events_at_one_time_are_refused(spark, keep_unchanged):
     with pytest.raises(Exception, match="different events for k 1 at 20"):
         event_history(events, "k", "t", ["v"], keep_unchanged=keep_unchanged).collect()
     assert event_history(events.filter("v < 6"), "k", "t", ["v"], keep_unchanged=keep_unchanged).count() == 2 + keep_unchanged
+
+
+def test_leavers_close_their_version_in_any_order(spark, tmp_path):
+    day = lambda n: dt.datetime(2025, 1, n)
+    # A salary of 0 stands for a leaving notice here.
+    rows = [(1, "A", "Oslo", 1.0, day(1)), (1, "A", "Oslo", 1.0, day(2)), (1, "A", "Oslo", 0.0, day(3)),
+            (1, "A", "Oslo", 0.0, day(4)), (1, "A", "Oslo", 1.0, day(6)), (2, "B", None, 0.0, day(1))]
+    schema = "emp_id long, emp_name string, emp_location string, salary double, record_created_at timestamp_ntz"
+    for name, order in (("a", rows), ("b", rows[::-1])):
+        for i, row in enumerate(order):
+            spark.createDataFrame([row], schema).coalesce(1).write.parquet(str(tmp_path / name / "in" / str(i)))
+            if i % 3 == 2:
+                stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+                          .parquet(str(tmp_path / name / "in")))
+                got = em.history_with_leavers(spark, stream, str(tmp_path / name / "state"), F.col("salary") == 0)
+        assert sorted(map(tuple, got.collect())) == [(1, "A", "Oslo", 1.0, day(1), day(3)), (1, "A", "Oslo", 1.0, day(6), None)]

@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from freshet.operators.finance import (RUN, SNAPSHOT_COLUMNS, SnapshotTable, apply_retention, load_period,
-                                       pick_by_ledger_type)
+from freshet.operators.finance import (RUN, SNAPSHOT_COLUMNS, SnapshotTable, apply_retention, drop_stale_forecasts,
+                                       load_period, pick_by_ledger_type, restate_rates)
 from freshet.plans import finance as fi
 from freshet.session import new_database
 from tests.oracle import assert_matches
@@ -21,6 +21,7 @@ CASES = [
     (fi.channel_gsv_usd_trend, fi.CHANNEL_GSV_USD_TREND_SQL),
     (fi.reconcile_rate_split_audit, fi.RECONCILE_RATE_SPLIT_AUDIT_SQL),
     (fi.finance_run_log, fi.FINANCE_RUN_LOG_SQL),
+    (fi.finance_constant_currency, fi.FINANCE_CONSTANT_CURRENCY_SQL),
 ]
 
 
@@ -98,3 +99,26 @@ def test_ledger_type_priority(spark, inc, ex, iv, ev, want):
     df = spark.createDataFrame([(inc, ex, iv, ev)], "it string, et string, iv int, ev int")
     got = df.select(pick_by_ledger_type(F.col("iv"), F.col("ev"), F.col("it"), F.col("et"))).first()[0]
     assert got == want
+
+
+def test_stale_forecasts_are_deleted_once(spark, sf_small):
+    snapshots = fi.run_all_months(spark, sf_small, "test_stale")
+    before = snapshots.read().select(*SNAPSHOT_COLUMNS).toPandas()
+    calendar = spark.read.parquet(f"{sf_small}/fiscal_calendar.parquet")
+    closed = calendar.toPandas().groupby(["extract_period", "FiscalPeriodId"])["PeriodClosed"].all()
+    stale = [kind == "Forecast" and bool(closed.get((run, month), False))
+             for kind, run, month in zip(before.LedgerTypeName, before[RUN], before.FiscalPeriodId)]
+    assert 0 < sum(stale) < len(stale)
+    assert drop_stale_forecasts(snapshots, calendar) == sum(stale)
+    kept = before[[not s for s in stale]].itertuples(index=False)
+    assert sorted(map(str, snapshots.read().select(*SNAPSHOT_COLUMNS).toPandas().itertuples(index=False))) == sorted(map(str, kept))
+    assert drop_stale_forecasts(snapshots, calendar) == 0
+
+
+def test_restated_rates_change_nothing_the_second_time(spark, sf_small):
+    snapshots = fi.load_sequence(spark, sf_small, "test_restated")
+    rates = spark.read.parquet(f"{sf_small}/budget_rates.parquet")
+    assert restate_rates(snapshots, rates, fi.RECONCILE_PERIOD) > 0
+    files = snapshots.read().inputFiles()
+    assert restate_rates(snapshots, rates, fi.RECONCILE_PERIOD) == 0
+    assert snapshots.read().inputFiles() == files

@@ -56,7 +56,7 @@ def test_running_totals_survive_a_crash_after_write(spark, tmp_path):
     spark.createDataFrame(EVENTS, SCHEMA).write.parquet(str(land / "a"))
     totals = RunningTotals(spark, f"{new_database(spark, 'test_totals')}.t", str(tmp_path / "ck"), ["emp_id"])
     crashed = []
-    original = totals.upsert
+    original = totals.store
 
     def crash_once(updates, batch_id):
         original(updates, batch_id)
@@ -64,11 +64,11 @@ def test_running_totals_survive_a_crash_after_write(spark, tmp_path):
             crashed.append(batch_id)
             raise Crash("lost after the write")
 
-    totals.upsert = crash_once
+    totals.store = crash_once
     aggs = [F.count(F.lit(1)).alias("events"), F.sum("salary").alias("salary_total")]
     with pytest.raises(Exception):
         totals.run(_stream(spark, land), aggs)
-    totals.upsert = original
+    totals.store = original
     totals.run(_stream(spark, land), aggs)
     spark.createDataFrame(EVENTS[:1], SCHEMA).write.parquet(str(land / "b"))
     totals.run(_stream(spark, land), aggs)

@@ -6,6 +6,7 @@ from freshet.plans import sales, streams
 from freshet.session import new_database
 from freshet.streaming.fan_in import FanInTarget
 from freshet.streaming.snapshots import SnapshotStream
+from freshet.streaming.totals import CorrectedTotals
 from tests.oracle import assert_matches, canonical
 
 CASES = [
@@ -14,6 +15,7 @@ CASES = [
     (streams.fan_in_feed_totals_stream, streams.FAN_IN_FEED_TOTALS_STREAM_SQL),
     (cu.customer_dim_scd2_stream, cu.CUSTOMER_DIM_SCD2_STREAM_SQL),
     (streams.sales_stage_reconciliation, streams.SALES_STAGE_RECONCILIATION_SQL),
+    (streams.store_revenue_corrected_stream, streams.STORE_REVENUE_CORRECTED_STREAM_SQL),
 ]
 
 
@@ -43,7 +45,7 @@ def test_sales_stages_over_increments_and_replay(spark, sf_small, tmp_path):
     want = canonical(sales.sales_batch_refresh(spark, sf_small).collect())
     assert canonical(tables.totals.read().select("store_id", "revenue_per_store").collect()) == want
     # Replaying a batch of totals rewrites the same absolute values.
-    tables.totals.upsert(tables.totals.read().limit(3), 99)
+    tables.totals.store(tables.totals.read(), 99)
     assert canonical(tables.totals.read().select("store_id", "revenue_per_store").collect()) == want
 
 
@@ -87,3 +89,16 @@ def test_snapshot_stream_split_inside_snapshots(spark, sf_small, tmp_path):
     late = {**parts[0][0].asDict(), "customer_id": -1}
     with pytest.raises(ValueError, match="arrived after"):
         flow.apply_batch(spark.createDataFrame([late], snaps.schema), 99)
+
+
+def test_corrected_totals_take_back_what_a_row_added(spark):
+    # Sale, time of delivery, store, revenue; later deliveries correct earlier ones.
+    rows = [(1, 1, 10, 100), (1, 2, 20, 50), (2, 1, 10, 7), (2, 3, 10, None), (3, 5, None, 1), (3, 2, 20, 9), (4, 1, 30, None)]
+    want = [(10, None, 1), (20, 50, 1), (30, None, 1), (None, 1, 1)]
+    schema = "sale long, at int, store long, revenue int"
+    for batches in ([rows], [rows[:2], rows[2:5], rows[5:]], [rows[4:], rows[1:4], rows[:1]]):
+        totals = CorrectedTotals(spark, new_database(spark, "test_corrected"), "", "sale", ["at"], "store", "revenue")
+        for number, batch in enumerate(batches):
+            for _ in range(2):  # every batch is replayed
+                totals.apply_batch(spark.createDataFrame(batch, schema), number)
+        assert sorted(map(tuple, totals.read().collect()), key=str) == sorted(want, key=str)

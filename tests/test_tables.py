@@ -3,9 +3,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from freshet.operators.stored import upsert_latest
 from freshet.operators.tables import (add_surrogate_keys, append_merge_schema, assert_same_columns,
                                       create_table_like, delete_where, materialize, replace_table,
-                                      update_matched, upsert_latest)
+                                      update_matched)
 from freshet.session import new_database
 
 
