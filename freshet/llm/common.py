@@ -8,23 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.session import run_dir
 
 #: The ASCII white space that separates words.
 WHITESPACE = " \t\n\x0b\f\r"
 
 
-def stage(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` as Parquet into a new folder of the shared work root and read it back.
-
-    This cuts lineage in storage that outlives executors, and later scans get
-    column pruning and filter push-down.
-    """
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def share_package(spark: SparkSession) -> None:
     """Let Python workers import this package from where the driver has it.
 

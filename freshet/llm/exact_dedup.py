@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm.common import free_name, join_frequent, stage, strip_whitespace
-from freshet.session import new_database
+from freshet.llm.common import free_name, join_frequent, strip_whitespace
+from freshet.session import new_database, stage
 from freshet.sources.tables import read_table
 
 

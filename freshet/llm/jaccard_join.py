@@ -39,9 +39,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm.common import BROADCAST_ROWS, join_frequent, map_arrow, share_package, small_side, stage
+from freshet.llm.common import BROADCAST_ROWS, join_frequent, map_arrow, share_package, small_side
 from freshet.llm.components import connected_components
 from freshet.llm.words import mix, word_hashes
+from freshet.session import stage
 from freshet.sources.tables import read_table
 
 U = np.uint64

@@ -172,7 +172,11 @@ def sample_windows(docs: DataFrame, usable: Column, per_language: int, per_docum
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit("language"), F.col("doc_id")), "doc_id")
     known = docs.filter(usable & F.col("lang").isNotNull() & (F.length("text") > 0)).select("doc_id", "lang")
-    picked = (known.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language)
+    # A draw that leaves about twice as many as wanted keeps frequent languages out of the sort.
+    draw = F.pmod(F.xxhash64(F.lit("draw"), F.col("doc_id")), F.lit(1 << 30)) / (1 << 30)
+    counts = known.groupBy("lang").agg(F.count("*").alias("size"))  # one row per language
+    drawn = known.join(F.broadcast(counts), "lang").filter(draw * F.col("size") <= 2 * per_language)
+    picked = (drawn.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language)
               .dropDuplicates(["doc_id"]).select("doc_id", "lang"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

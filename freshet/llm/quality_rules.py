@@ -18,7 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm.common import WHITESPACE, stage, strip_whitespace
+from freshet.llm.common import WHITESPACE, strip_whitespace
+from freshet.session import stage
 from freshet.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"

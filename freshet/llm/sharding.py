@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freshet.llm.common import stage
-from freshet.session import run_dir
+from freshet.session import run_dir, stage
 from freshet.sources.tables import read_table
 
 #: Rows of one ordering cell, on average. Bounds the work of a task, not the data.

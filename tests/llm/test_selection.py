@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from freshet.llm import exact_dedup, quality_model, quality_rules, sharding, toxicity
-from freshet.llm.common import stage
-from freshet.session import new_database
+from freshet.session import new_database, stage
 
 SCHEMA = "doc_id long, text string, lang string, source string, digest string, slot int, label int"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
