@@ -49,8 +49,8 @@ U = np.uint64
 SHINGLE = 5
 #: Linked sets have 100 * intersection >= 80 * union.
 RADIUS = 0.2
-#: Length of the count vectors.
-DIMENSIONS = 128
+#: Length of the count vectors, and of the shorter ones that rule most pairs out first.
+DIMENSIONS, FOLDED = 512, 128
 #: Documents per signature part, on average. Bounds a task's work, not the data.
 PART_DOCS = 4_000
 #: Pairs of sets that one part compares, on average.
@@ -116,14 +116,23 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
+def count_vector(shingles: np.ndarray) -> bytes:
+    """Shingles counted in DIMENSIONS cells of one byte, then whatever exceeds 255 in all of them.
+
+    The total stays the set's size, and vectors are never further apart than full counts.
+    """
+    counts = np.bincount((shingles % U(DIMENSIONS)).astype(np.int64), minlength=DIMENSIONS)
+    cells = np.minimum(counts, 255).astype(np.uint8)
+    return cells.tobytes() + np.uint32(len(shingles) - cells.sum(dtype=np.int64)).tobytes()
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Node, set size and count vector of every document."""
     for batch in batches:
         rows = []
         for text in batch.column(1):
             shingles = shingle_set(text.as_py())
-            counts = np.bincount((shingles % U(DIMENSIONS)).astype(np.int64), minlength=DIMENSIONS)
-            rows.append((node_of(shingles), len(shingles), counts.astype(np.uint32).tobytes()))
+            rows.append((node_of(shingles), len(shingles), count_vector(shingles)))
         if rows:
             nodes, sizes, counts = zip(*rows)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
@@ -185,8 +194,28 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 2 * apart / np.maximum(together + apart, 1)
 
 
-def close_pairs(counts: np.ndarray, group: np.ndarray, rows: np.ndarray | None = None) -> set[tuple[int, int]]:
-    """Pairs of rows within the radius that are in different groups."""
+def _near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether each row of ``a`` and the same row of ``b`` are within the radius."""
+    near = np.empty(len(a), bool)
+    for part in (slice(i, i + BLOCK) for i in range(0, len(a), BLOCK)):
+        apart = np.abs(a[part] - b[part]).sum(axis=1)
+        near[part] = 2 * apart / np.maximum(a[part].sum(axis=1) + b[part].sum(axis=1) + apart, 1) <= RADIUS + 1e-9
+    return near
+
+
+def fold(counts: np.ndarray) -> np.ndarray:
+    """Shorter count vectors: several cells added up. Distances can only shrink."""
+    cells = counts[:, :DIMENSIONS].reshape(len(counts), -1, FOLDED).sum(axis=1, dtype=np.int32)
+    return np.hstack([cells, counts[:, DIMENSIONS:]])
+
+
+def close_pairs(vectors: np.ndarray, group: np.ndarray, rows: np.ndarray | None = None,
+                counts: np.ndarray | None = None) -> set[tuple[int, int]]:
+    """Pairs of rows within the radius that are in different groups.
+
+    The folded ``counts`` are compared first, the whole vectors only where these are close.
+    """
+    counts = fold(vectors) if counts is None else counts
     rows = np.arange(len(counts)) if rows is None else rows
     reach = RADIUS + 1e-9
     if len(rows) > CELL:
@@ -195,7 +224,7 @@ def close_pairs(counts: np.ndarray, group: np.ndarray, rows: np.ndarray | None =
         nearest = away.min(axis=1)
         cells = [np.flatnonzero(away[:, k] <= nearest + 2 * reach) for k in range(PIVOTS) if (away.argmin(axis=1) == k).any()]
         if sum(len(c) ** 2 for c in cells) < len(rows) ** 2 / 2:
-            return set().union(*(close_pairs(counts, group, rows[c]) for c in cells))
+            return set().union(*(close_pairs(vectors, group, rows[c], counts) for c in cells))
     found = set()
     for i in range(0, len(rows), CELL):
         for j in range(i, len(rows), CELL):
@@ -203,22 +232,23 @@ def close_pairs(counts: np.ndarray, group: np.ndarray, rows: np.ndarray | None =
             near = (group[a][:, None] != group[b][None, :])
             if near.any():
                 near &= _distances(counts[a], counts[b]) <= reach
-                found.update((min(x, y), max(x, y)) for x, y in zip(a[np.nonzero(near)[0]].tolist(),
-                                                                   b[np.nonzero(near)[1]].tolist()))
+                x, y = a[np.nonzero(near)[0]], b[np.nonzero(near)[1]]
+                pairs = np.sort(np.column_stack([x, y])[_near(vectors[x], vectors[y])], axis=1)
+                found.update(map(tuple, pairs.tolist()))
     return found
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, DIMENSIONS).astype(np.int32)
+    stored = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, DIMENSIONS + 4)
+    beyond = np.ascontiguousarray(stored[:, DIMENSIONS:]).view(np.uint32)
+    return np.hstack([stored[:, :DIMENSIONS].astype(np.int32), beyond.astype(np.int32)])
 
 
 def _near_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose count vectors are within the radius."""
     for batch in batches:
         a, b = _vectors(batch.column("a_counts")), _vectors(batch.column("b_counts"))
-        apart = np.abs(a - b).sum(axis=1)
-        near = 2 * apart / np.maximum(a.sum(axis=1) + b.sum(axis=1) + apart, 1) <= RADIUS + 1e-9
-        yield batch.select(["a", "b"]).filter(pa.array(near))
+        yield batch.select(["a", "b"]).filter(pa.array(_near(a, b)))
 
 
 def _pivot_pairs(nodes: DataFrame, regions: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from freshet.llm import jaccard_join as join
 from freshet.llm import language_model
@@ -61,6 +62,20 @@ def test_cells_lose_no_close_pair():
     assert want and join.close_pairs(counts.astype(np.int32), np.arange(750)) == want
 
 
+def test_count_vectors_never_exaggerate_a_distance():
+    chance = np.random.default_rng(6)
+    shingles = np.unique(np.concatenate([chance.integers(0, 1 << 63, 60_000), 512 * chance.integers(0, 1 << 50, 9_000)])
+                         .astype(np.uint64))
+    sets = [shingles, np.delete(shingles, slice(0, 20_000)), shingles[::3]]  # one cell holds over 9,000 shingles
+    vectors = join._vectors(pa.array([join.count_vector(s) for s in sets]))
+    assert vectors.sum(axis=1).tolist() == [len(s) for s in sets]
+    for compared in (vectors, join.fold(vectors)):
+        for i, j in ((0, 1), (0, 2), (1, 2)):
+            both = len(np.intersect1d(sets[i], sets[j]))
+            exact = 1 - both / (len(sets[i]) + len(sets[j]) - both)
+            assert join._distances(compared[i:i + 1], compared[j:j + 1])[0, 0] <= exact + 1e-12
+
+
 def test_large_regions_are_compared_in_bounded_blocks(spark):
     chance = np.random.default_rng(3)
     centres = chance.integers(0, 12, (3, join.DIMENSIONS))
@@ -71,9 +86,9 @@ def test_large_regions_are_compared_in_bounded_blocks(spark):
         for i in range(size):
             node = 1000 * region + i
             centre = centres[i % 3 if region == 2 else 0]
-            counts = np.maximum(0, centre + (chance.random(join.DIMENSIONS) < 0.05)).astype(np.uint32)
+            counts = np.maximum(0, centre + (chance.random(join.DIMENSIONS) < 0.05)).astype(np.uint8)
             component = {1: 1000 if i % 20 else node, 4: 4000}.get(region, node)
-            rows.append((region, node, component, bytearray(counts.tobytes())))
+            rows.append((region, node, component, bytearray(counts.tobytes() + bytes(4))))
     table = spark.createDataFrame(rows, "region long, node long, component long, counts binary")
     nodes, regions = table.drop("region"), table.select("region", "node")
     groups = {}
@@ -81,7 +96,7 @@ def test_large_regions_are_compared_in_bounded_blocks(spark):
         groups.setdefault((r.region, r.left, r.right), set()).add(r.node)
     assert max(map(len, groups.values())) <= 4 * 32
 
-    vectors = np.stack([np.frombuffer(r[3], np.uint32) for r in rows]).astype(np.int32)
+    vectors = np.stack([np.frombuffer(r[3], np.uint8)[:join.DIMENSIONS] for r in rows]).astype(np.int32)
     for region in sizes:
         own = [i for i, r in enumerate(rows) if r[0] == region]
         want = {(rows[own[a]][1], rows[own[b]][1])
