@@ -189,7 +189,10 @@ def _regions(blocks: pa.Table) -> pa.Table:
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Multiset Jaccard distances between rows of ``a`` and ``b``."""
-    apart = np.abs(a[:, None, :] - b[None, :, :]).sum(axis=2)
+    apart, step = np.zeros((2, len(a), len(b)), np.int32)
+    for x, y in zip(np.ascontiguousarray(a.T), np.ascontiguousarray(b.T)):  # small arrays stay in cache
+        np.abs(np.subtract(x[:, None], y, out=step, casting="unsafe"), out=step)
+        apart += step
     together = a.sum(axis=1)[:, None] + b.sum(axis=1)[None, :]
     return 2 * apart / np.maximum(together + apart, 1)
 
