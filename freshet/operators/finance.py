@@ -293,6 +293,22 @@ def apply_retention(snapshots: SnapshotTable, months: int = 13) -> list[int]:
     return expired
 
 
+def backfill(snapshots: SnapshotTable, incoming: DataFrame, first: int, run_id: str | None = None) -> list[int]:
+    """Redo the stored run ``first`` and all later ones from ``incoming``; returns them.
+
+    ``incoming`` holds the converted metrics of these runs. Each is reconciled with the
+    stored run before it and replaces its own period, in ascending order; earlier periods
+    stay untouched. Repeating the repair changes nothing, so one that stopped is simply
+    started again.
+    """
+    run_id = run_id or uuid.uuid4().hex
+    redone = [p for p in snapshots.periods() if p >= first]
+    for period in redone:
+        previous = snapshots.read(shift_period_value(period, -1))
+        snapshots.write_period(reconcile(incoming.filter(F.col(RUN) == period), previous, period), period, run_id)
+    return redone
+
+
 def restate_rates(snapshots: SnapshotTable, rates: DataFrame, run_period: int) -> int:
     """Convert every stored run at the budget rates of ``run_period``; returns the rows changed.
 

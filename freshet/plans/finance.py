@@ -100,9 +100,9 @@ def period_retention(spark: SparkSession, source_dir: str, months: int = RETENTI
     return snapshots.read().select(*SNAPSHOT_COLUMNS)
 
 
-def run_all_months(spark: SparkSession, source_dir: str, job: str) -> SnapshotTable:
+def run_all_months(spark: SparkSession, source_dir: str, job: str, star: LedgerStar | None = None) -> SnapshotTable:
     """Run the monthly job for every extract in order against one new table."""
-    star = read_star(spark, source_dir)
+    star = star or read_star(spark, source_dir)
     usd = stored_metrics_usd(spark, star, job)
     snapshots = SnapshotTable(spark, f"{new_database(spark, job)}.snapshots")
     for p in run_periods(star):
