@@ -247,7 +247,7 @@ class SnapshotTable:
         Returns the number of rows.
         """
         rows = df.withColumn(RUN, F.lit(period).cast("int")).withColumn("_run_id", F.lit(run_id))
-        return self.stored.replace(rows, [(period,)])
+        return self.stored.replace(rows, [(period,)]).get((period,), 0)
 
     def drop_periods(self, periods: Sequence[int]) -> None:
         for p in periods:

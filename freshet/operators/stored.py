@@ -65,22 +65,23 @@ class StoredTable:
         self.recover()
         return self._rows()
 
-    def replace(self, rows: DataFrame, partitions: Sequence[Sequence] = ()) -> int:
-        """Replace every partition that ``rows`` has rows for; returns the number of rows.
+    def replace(self, rows: DataFrame, partitions: Sequence[tuple] = ()) -> dict[tuple, int]:
+        """Replace every partition that ``rows`` has rows for.
 
         ``rows`` may come from this table. Of ``partitions`` (values of the partition
-        columns), those without rows are dropped. Without partition columns the whole
-        table is replaced.
+        columns), those without rows are dropped; the number of rows of the others is
+        returned. Without partition columns the whole table is replaced.
         """
         self.recover()
         staged = run_dir(self.spark, "replacement")
         rows.select(*self.columns).write.parquet(staged)
         written = self.spark.read.parquet(staged)
-        filled = {tuple(r)[:-1]: r[-1] for r in written.groupBy(*self.partition_by).count().collect()}
-        emptied = [dict(zip(self.partition_by, map(_text, p))) for p in partitions if tuple(p) not in filled]
+        sizes = written.groupBy(*self.partition_by).count().collect() if partitions else []
+        filled = {tuple(r)[:-1]: r[-1] for r in sizes}
+        emptied = [dict(zip(self.partition_by, map(_text, p))) for p in partitions if p not in filled]
         self._note(staged, emptied)
         self._publish(written, emptied)
-        return sum(filled.values())
+        return filled
 
     def recover(self) -> None:
         """Finish a replacement that was noted but not cleared."""
