@@ -1,8 +1,9 @@
-"""Table maintenance on Parquet: materialize, replace, surrogate keys, updates, deletes, schema-widening appends and schema checks.
+"""Table maintenance on Parquet: materialize, replace, surrogate keys, updates, deletes,
+schema-widening appends and schema checks.
 
 Stock Spark has no MERGE, DELETE or identity column for Parquet tables, so each
 is a DataFrame rewrite here. Rewrites never read and write the same files in one
-plan: the new content is first checkpointed (cutting lineage), then written.
+plan: the new content is first stored (cutting lineage), then written.
 """
 
 from __future__ import annotations

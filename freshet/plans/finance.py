@@ -13,7 +13,6 @@ from freshet.operators.finance import (DIMENSIONS, METRIC_CODES, METRICS, RATE,
                                        SNAPSHOT_COLUMNS, USD_METRICS, LedgerStar, SnapshotTable, apply_retention,
                                        convert_to_usd, drop_stale_forecasts, ledger_metrics, load_period,
                                        monthly_run, reconcile, restate_rates, usd_rate)
-from freshet.operators.tables import materialize
 from freshet.session import new_database, run_dir
 from freshet.sources.tables import read_table
 

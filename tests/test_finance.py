@@ -21,7 +21,6 @@ CASES = [
     (fi.channel_gsv_usd_trend, fi.CHANNEL_GSV_USD_TREND_SQL),
     (fi.reconcile_rate_split_audit, fi.RECONCILE_RATE_SPLIT_AUDIT_SQL),
     (fi.finance_run_log, fi.FINANCE_RUN_LOG_SQL),
-    (fi.finance_constant_currency, fi.FINANCE_CONSTANT_CURRENCY_SQL),
 ]
 
 
@@ -119,6 +118,7 @@ def test_restated_rates_change_nothing_the_second_time(spark, sf_small):
     snapshots = fi.load_sequence(spark, sf_small, "test_restated")
     rates = spark.read.parquet(f"{sf_small}/budget_rates.parquet")
     assert restate_rates(snapshots, rates, fi.RECONCILE_PERIOD) > 0
+    assert_matches(snapshots.read().select(*SNAPSHOT_COLUMNS), sf_small, fi.FINANCE_CONSTANT_CURRENCY_SQL)
     files = snapshots.read().inputFiles()
     assert restate_rates(snapshots, rates, fi.RECONCILE_PERIOD) == 0
     assert snapshots.read().inputFiles() == files
