@@ -15,11 +15,16 @@ in the NULL partition, closed ones in the partition of the day they closed.
 Applying date ``d`` replaces only the current partition and partition ``d``, so
 closed history is never read or rewritten. An apply that stops between the two is
 finished when the dimension is opened again (:class:`StoredTable`).
+
+Keys whose personal data was erased are kept in a table of their own beside the
+dimension, so that later snapshots cannot bring the data back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +33,7 @@ from pyspark.sql import types as T
 from freshet.functions.hashing import record_hash, rows_differ
 from freshet.operators.cdc import END, PART, START, event_history, with_neighbours
 from freshet.operators.stored import StoredTable
-from freshet.operators.tables import add_surrogate_keys
+from freshet.operators.tables import add_surrogate_keys, create_table_like
 
 KEY = "customer_id"
 TRACKED = ["customer_name", "email", "city", "state", "postal_code", "phone"]
@@ -80,7 +85,7 @@ def snapshot_history(snapshots: DataFrame, key: str = KEY, tracked: Sequence[str
 
 
 def apply_snapshot(current: DataFrame, snapshot: DataFrame, as_of, max_sk: int, key: str = KEY,
-                   tracked: Sequence[str] = TRACKED, sk: str = SK) -> DataFrame:
+                   tracked: Sequence[str] = TRACKED, sk: str = SK, reopened: DataFrame | None = None) -> DataFrame:
     """Versions that applying one snapshot (rows of one date) writes.
 
     ``current`` holds the dimension's current versions, ``max_sk`` the largest
@@ -90,7 +95,7 @@ def apply_snapshot(current: DataFrame, snapshot: DataFrame, as_of, max_sk: int,
     first version. Keys missing from the snapshot and unchanged keys keep their
     version, so re-applying the same snapshot changes nothing. Two different rows
     for one key raise an error, as either could be the right one, and so does a row
-    without a key.
+    without a key. Keys in ``reopened`` get a new version even if nothing differs.
 
     The full join of current versions and snapshot rows (one shuffle on the
     key) is staged once in the checkpoint folder with its change flags; kept
@@ -105,14 +110,16 @@ def apply_snapshot(current: DataFrame, snapshot: DataFrame, as_of, max_sk: int,
     snap = (snapshot.groupBy(key).agg(F.min(F.struct(*tracked)).alias("_low"), F.max(F.struct(*tracked)).alias("_high"))
             .select(key, F.when(F.col(key).isNull(), F.raise_error(F.lit(f"snapshot row without {key}")))
                     .when(low.eqNullSafe(high), low).otherwise(conflict).alias("_row"))
-            .select(key, "_row.*"))
+            .select(key, "_row.*").withColumn("_reopened", F.lit(False)))
+    if reopened is not None:
+        snap = snap.drop("_reopened").join(reopened.select(key).distinct().withColumn("_reopened", F.lit(True)), key, "left")
     joined = current.alias("c").join(snap.alias("s"), F.col(f"c.{key}") == F.col(f"s.{key}"), "full")
     has_cur, has_snap = F.col(f"c.{sk}").isNotNull(), F.col(f"s.{key}").isNotNull()
     staged = joined.select(
         *[F.col(f"c.{c}").alias(f"c_{c}") for c in cols],
         *[F.col(f"s.{c}").alias(f"s_{c}") for c in snap_cols],
         has_cur.alias("_has_cur"), has_snap.alias("_has_snap"),
-        (has_cur & has_snap & rows_differ("c", "s", tracked)).alias("_changed"),
+        (has_cur & has_snap & (rows_differ("c", "s", tracked) | F.coalesce("s._reopened", F.lit(False)))).alias("_changed"),
     ).checkpoint(eager=True)
     changed = F.col("_changed")
     kept = staged.filter(F.col("_has_cur")).select(
@@ -143,6 +150,8 @@ class DimensionTable:
             (spark.createDataFrame([], ordered).write.format("parquet")
              .partitionBy("effective_to").saveAsTable(table))
         self.stored = StoredTable(spark, table)
+        self.erased_table = f"{table}_erased"
+        create_table_like(spark, self.erased_table, T.StructType([schema[key]]))
 
     def read(self) -> DataFrame:
         return self.stored.read().select(*self.columns)
@@ -173,7 +182,25 @@ class DimensionTable:
         same = F.col(f"s.{self.key}") == F.col(f"v.{self.key}")
         for c in self.tracked:
             same &= F.col(f"s.{c}").eqNullSafe(F.col(f"v.{c}"))
-        return snapshot.filter(F.col(self.key).isNotNull()).alias("s").join(valid.alias("v"), same, "left_anti")
+        rows = self._without_erased(snapshot).filter(F.col(self.key).isNotNull())
+        return rows.alias("s").join(valid.alias("v"), same, "left_anti")
+
+    def _without_erased(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.spark.table(self.erased_table), self.key, "left_anti")
+
+    def erase(self, keys: DataFrame) -> int:
+        """Erase the tracked values of ``keys`` from every version; returns how many versions changed.
+
+        Surrogate keys and validity dates stay, so facts keep their version. The keys are
+        noted first: from then on snapshot rows of them are ignored, and repeating an
+        erasure that was interrupted completes it. Partitions without a value to erase keep
+        their files. The old files of the others are deleted.
+        """
+        self._without_erased(keys.select(self.key).filter(F.col(self.key).isNotNull()).distinct()).write.insertInto(
+            self.erased_table)
+        blank = {c: F.lit(None) for c in self.tracked} | {"record_hash": F.md5(F.lit(""))}
+        filled = reduce(or_, [F.col(f"target.{c}").isNotNull() for c in self.tracked])
+        return self.stored.update(self.spark.table(self.erased_table).distinct(), [self.key], blank, filled)
 
     def apply(self, snapshot: DataFrame, as_of, redo: bool = False) -> None:
         """Apply the snapshot rows of one date, replacing two partitions.
@@ -184,7 +211,10 @@ class DimensionTable:
         increments and still get the keys a single apply would give. Versions
         closed at ``as_of`` are closed again by the recomputation, so the same
         two partitions are overwritten and nothing else is touched.
+
+        Rows of erased keys are ignored; these keys keep their versions.
         """
+        snapshot, reopened = self._without_erased(snapshot), None
         if redo:
             day = F.lit(as_of).cast("date")
             dim = self.read()
@@ -193,6 +223,8 @@ class DimensionTable:
                 dim.filter(F.col("effective_to") == day)
                 .withColumn("effective_to", F.lit(None).cast("date"))
                 .withColumn("is_current", F.lit(True)))
+            # Versions of erased keys are all alike, so those opened on this date must be named.
+            reopened = opened.join(self.spark.table(self.erased_table), self.key, "left_semi")
             snapshot = opened.select(self.key, *self.tracked).unionByName(
                 snapshot.select(self.key, *self.tracked))
             # Keys opened before ``as_of`` with the largest values are current or
@@ -202,7 +234,7 @@ class DimensionTable:
             max_sk = latest_before.agg(F.max(self.sk)).first()[0] or 0
         else:
             current, max_sk = self.current(), self.max_sk()
-        self.stored.replace(apply_snapshot(current, snapshot, as_of, max_sk, self.key, self.tracked, self.sk))
+        self.stored.replace(apply_snapshot(current, snapshot, as_of, max_sk, self.key, self.tracked, self.sk, reopened))
 
 
 def attach_version(facts: DataFrame, history: DataFrame, on: str, cols: Sequence[str], key: str = KEY,

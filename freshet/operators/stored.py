@@ -4,7 +4,8 @@ A change rewrites only the partitions that hold a changed row. It is first writt
 to the work root and noted beside the table; then the partitions are replaced and the note
 is cleared. Whoever opens the table next finishes a replacement that was interrupted, so a
 stopped job never leaves a partition lost or half of a change in place. There must be
-one writer at a time.
+one writer at a time. Rows written to the work root are emptied out once they are in place;
+those of an interrupted job stay there until the work root is cleaned.
 """
 
 from __future__ import annotations
@@ -81,6 +82,7 @@ class StoredTable:
         emptied = [dict(zip(self.partition_by, map(_text, p))) for p in partitions if p not in filled]
         self._note(staged, emptied)
         self._publish(written, emptied)
+        self.spark.range(0).write.mode("overwrite").parquet(staged)  # leaves no second copy of the rows
         return filled
 
     def recover(self) -> None:

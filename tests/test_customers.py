@@ -97,6 +97,32 @@ def test_redo_of_a_split_date_gives_single_apply_keys(spark):
     assert canonical(split.read().collect()) == canonical(whole.read().collect())
 
 
+def test_erased_customers_stay_erased(spark, tmp_path):
+    # Made-up people; customers 1 and 4 ask to be erased after the second snapshot.
+    person = lambda i, city, day: (i, f"secret {i}", f"s{i}@x.org", city, None, "1", "p", day)
+    snaps = _rows(spark, [person(i, "Oslo", D1) for i in (1, 2, 3)] + [person(i, "Rome", D2) for i in (1, 2, 4)]
+                  + [person(i, "Bern", D3) for i in (1, 2, 4, 5)])
+    make = lambda name: DimensionTable(spark, f"{new_database(spark, name)}.dim", dimension_schema(snaps.schema))
+    dim, plain = make("test_erasure"), cu.apply_snapshots(make("test_plain"), snaps, [D1, D2])
+    cu.apply_snapshots(dim, snaps, [D1, D2])
+    requests = dim.read().filter("customer_id in (1, 4)")
+    assert dim.erase(requests) == 3 and dim.erase(requests) == 0
+    late = _rows(spark, [person(1, "Pisa", D2), person(3, "Pisa", D2)])
+    dim.apply(late, D2, redo=True)  # the rest of the second snapshot arrives after the erasure
+    plain.apply(late.filter("customer_id = 3"), D2, redo=True)
+    kept = ["customer_sk", "customer_id", "effective_from", "effective_to", "is_current"]
+    assert canonical(dim.read().select(kept).collect()) == canonical(plain.read().select(kept).collect())
+    cu.apply_snapshots(dim, snaps, [D3, D3])
+    rows = dim.read().collect()
+    erased = [r for r in rows if r.customer_id in (1, 4)]
+    assert {tuple(r[c] for c in cu.TRACKED) for r in erased} == {(None,) * 6}
+    assert {r.record_hash for r in erased} == {"d41d8cd98f00b204e9800998ecf8427e"}
+    assert [(r.customer_id, r.effective_from) for r in erased if r.is_current] in ([(1, D2), (4, D2)], [(4, D2), (1, D2)])
+    assert sorted(r.customer_sk for r in rows) == list(range(1, len(rows) + 1))
+    assert dim.not_applied(snaps.filter(F.col("snapshot_date") == D2), D2).count() == 0
+    assert spark.read.parquet(dim.stored.location).filter("customer_name in ('secret 1', 'secret 4')").isEmpty()
+
+
 def test_email_shapes(spark):
     # Made-up addresses for the test.
     cases = [("a.b+c@ex-ample.co", True), ("A@B.CD", True), ("a@b.co\n", True), ("a@b.co\r\n", False),
