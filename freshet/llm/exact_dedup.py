@@ -3,7 +3,8 @@
 Two texts are equal when they are identical after deleting all ASCII white space.
 The index is a table of SHA-256 digests, bucketed and sorted by digest, so a new
 batch is compared with everything seen before by a sort-merge anti-join that never
-moves or re-sorts the index. New digests are appended.
+shuffles the index. New digests are appended; a bucket that several batches added to is
+sorted within its task.
 
 Null text counts as empty, and empty texts are equal to each other. Rows that repeat
 both id and text are one document: they share one decision, and :func:`drop_copies`
@@ -40,6 +41,10 @@ class DigestIndex:
     def __init__(self, spark: SparkSession, table: str, buckets: int = 64):
         self.spark, self.table, self.buckets = spark, table, buckets
 
+    def _create(self, id_type: str) -> None:
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id {id_type}, n_chars INT, "
+                       f"group_size BIGINT) USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS")
+
     def add(self, batch: DataFrame) -> None:
         """Append the texts of ``batch`` (from :func:`digests`) that the index lacks.
 
@@ -50,9 +55,11 @@ class DigestIndex:
         fresh = (batch.groupBy("digest").agg(best.alias("best"), F.count(F.lit(1)).alias("group_size"))
                  .select("digest", F.col("best.doc_id").alias("keep_id"), F.col("best.n_chars").alias("n_chars"),
                          "group_size"))
-        if self.spark.catalog.tableExists(self.table):
-            fresh = fresh.join(self.spark.table(self.table).hint("merge"), "digest", "left_anti")
-        (fresh.repartition(self.buckets, "digest").write.mode("append").format("parquet")
+        self._create(batch.schema["doc_id"].dataType.simpleString())
+        # Dealt like the buckets before the join, the batch meets the index where it lies.
+        fresh = fresh.repartition(self.buckets, "digest").join(
+            self.spark.table(self.table).hint("merge"), "digest", "left_anti")
+        (fresh.write.mode("append").format("parquet")
          .bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.table))
 
     def decide(self, batch: DataFrame, only: bool = False) -> DataFrame:
