@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm.common import WHITESPACE, strip_whitespace
+from freshet.llm.common import WHITESPACE, small_side, strip_whitespace
 from freshet.session import stage
 from freshet.sources.tables import read_table
 
@@ -109,7 +109,7 @@ def _distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 
     Solves L z = x - m for the Cholesky factor L of the covariance, row by row of L.
     """
-    joined, z = rows.join(estimates, "stratum"), []
+    joined, z = rows.join(small_side(estimates), "stratum"), []
     for i in DIMENSIONS:
         rest = sum((F.col(f"l{i}{k}") * z[k] for k in range(i)), F.lit(0.0))
         z.append((F.col(f"x{i}") - F.col(f"m{i}") - rest) / F.col(f"l{i}{i}"))
@@ -147,7 +147,7 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     for _ in range(STEPS):
         near = _distance(rows, estimates).select("stratum", "d", *[f"x{i}" for i in DIMENSIONS])
         limits = stage(near.groupBy("stratum").agg(F.percentile_approx("d", CORE_SHARE).alias("limit")), "mcd")
-        estimates = stage(_estimate(near.join(limits, "stratum").filter("d <= limit")), "mcd")
+        estimates = stage(_estimate(near.join(small_side(limits), "stratum").filter("d <= limit")), "mcd")
     median = _distance(rows, estimates).groupBy("stratum").agg(F.percentile_approx("d", 0.5).alias("median"))
     scale = F.greatest(F.lit(1.0), F.col("median") / CHI_SQUARE_MEDIAN)
     return stage(estimates.join(median.select("stratum", scale.alias("scale")), "stratum"), "mcd")
