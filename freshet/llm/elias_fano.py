@@ -2,7 +2,9 @@
 
 A sorted sequence is split into low bits, stored as they are, and high bits, stored in
 unary in one bit vector. This takes about two bits per number more than its low bits and
-still gives direct access and search. All operations take arrays of queries.
+still gives direct access and search. Running counts of both kinds of high bits are stored
+beside them, so that a mapped sequence takes no memory of its own. All operations take
+arrays of queries.
 """
 
 from __future__ import annotations
@@ -18,9 +20,14 @@ U = np.uint64
 _ONE, _SIX, _63 = U(1), U(6), U(63)
 
 
+def _locate(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """File system and path of ``uri``. Spark writes ``s3a`` where Arrow writes ``s3``."""
+    return arrow_fs.FileSystem.from_uri(f"s3{uri[3:]}" if uri.startswith("s3a://") else uri)
+
+
 def write_arrays(uri: str, arrays: list[np.ndarray]) -> None:
     """Store arrays of unsigned 64-bit integers in one file, ready to be memory-mapped."""
-    system, path = arrow_fs.FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     system.create_dir(os.path.dirname(path), recursive=True)
     schema = pa.schema([("words", pa.uint64())])
     with system.open_output_stream(path) as out, pa.ipc.new_file(out, schema) as file:
@@ -34,7 +41,7 @@ def map_arrays(uri: str) -> list[np.ndarray]:
     A file of remote storage is first copied to a local file, which is unlinked as soon
     as it is mapped, so nothing is left behind however the process ends.
     """
-    system, path = arrow_fs.FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     if isinstance(system, arrow_fs.LocalFileSystem):
         file = pa.ipc.open_file(pa.memory_map(path))
     else:
@@ -61,16 +68,17 @@ def _select(words: np.ndarray, rank: np.ndarray) -> np.ndarray:
 class EliasFano:
     """A sorted sequence of unsigned integers below 2^63."""
 
-    def __init__(self, header: np.ndarray, low: np.ndarray, high: np.ndarray):
+    #: Number of arrays that :meth:`encode` returns.
+    ARRAYS = 5
+
+    def __init__(self, header: np.ndarray, low: np.ndarray, high: np.ndarray, ones: np.ndarray, zeros: np.ndarray):
         self.size, self.width = int(header[0]), int(header[1])
         self.low, self.high = low, high
-        ones = np.bitwise_count(high).astype(np.int64)
-        self.ones = np.concatenate([[0], np.cumsum(ones)])[:-1]
-        self.zeros = np.arange(len(high), dtype=np.int64) * 64 - self.ones
+        self.ones, self.zeros = ones.view(np.int64), zeros.view(np.int64)
 
     @staticmethod
     def encode(values: np.ndarray) -> list[np.ndarray]:
-        """Header, low bits and high bits of the sorted ``values``."""
+        """Header, low bits and high bits of the sorted ``values``, and the set and clear high bits before each word."""
         values = values.astype(U)
         n, top = len(values), int(values[-1]) + 1 if len(values) else 1
         width = max(0, (top // max(1, n)).bit_length() - 1)
@@ -83,7 +91,10 @@ class EliasFano:
             np.bitwise_or.at(low, word + 1, np.where(shift > 0, part >> ((U(64) - shift) & _63), U(0)))
         at = (values >> U(width)) + np.arange(n, dtype=U)
         np.bitwise_or.at(high, (at >> _SIX).astype(np.int64), _ONE << (at & _63))
-        return [np.array([n, width], U), low, high]
+        set_bits = np.bitwise_count(high).astype(np.int64)
+        ones = np.cumsum(set_bits) - set_bits
+        zeros = np.arange(len(high), dtype=np.int64) * 64 - ones
+        return [np.array([n, width], U), low, high, ones.view(U), zeros.view(U)]
 
     def _low(self, i: np.ndarray) -> np.ndarray:
         if not self.width:

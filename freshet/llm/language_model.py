@@ -14,7 +14,8 @@ stored in parts that never pass through the driver:
 Tasks map the parts into memory from the shared folder and read only the pages they need.
 A pair's probability mixes how often the word follows its context with how often it
 occurs at all: ``PAIR_WEIGHT * c(context, word) / c(context) + (1 - PAIR_WEIGHT) * p(word)``,
-where ``p(word) = (c(word) + 1) / (N + V + 1)``.
+where ``p(word) = (c(word) + 1) / (N + V + 1)``. After a word that no training document
+has, ``p(word)`` alone counts.
 """
 
 from __future__ import annotations
@@ -147,8 +148,9 @@ class Successors:
     """One part of the trie: successors of each context and their log probabilities."""
 
     def __init__(self, arrays: list[np.ndarray]):
-        self.contexts, self.pointers, self.successors = (EliasFano(*arrays[i:i + 3]) for i in (0, 3, 6))
-        self.codes, self.levels = arrays[9].view(np.uint8), arrays[10].view(np.float64)
+        n = EliasFano.ARRAYS
+        self.contexts, self.pointers, self.successors = (EliasFano(*arrays[i * n:(i + 1) * n]) for i in range(3))
+        self.codes, self.levels = arrays[3 * n].view(np.uint8), arrays[3 * n + 1].view(np.float64)
 
     @staticmethod
     def encode(context: np.ndarray, word: np.ndarray, log_p: np.ndarray) -> list[np.ndarray]:
@@ -258,7 +260,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
         vocabulary, parts = _open(model)
         for doc_ids, tokens, starts in _chunks(batches):
             ids, counts = vocabulary.look_up(tokens)
-            context, _ = vocabulary.contexts(ids, counts, starts)
+            context, times = vocabulary.contexts(ids, counts, starts)
             base = vocabulary.log_frequency(counts)
             part = _pair_parts(_pair_keys(context, ids), model.parts)
             order = np.argsort(part.astype(np.int32), kind="stable")
@@ -267,7 +269,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
             for number, trie in parts.items():
                 rows = order[edges[number]:edges[number + 1]]
                 log_p[rows] = trie.log_probability(context[rows], ids[rows])
-            log_p = np.where(np.isnan(log_p), base + np.log10(1 - PAIR_WEIGHT), log_p)
+            log_p = np.where(np.isnan(log_p), base + np.where(times > 0, np.log10(1 - PAIR_WEIGHT), 0), log_p)
             lengths = np.diff(np.append(starts, len(tokens)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc_ids, batch_type), pa.array(lengths.astype(np.int64)),

@@ -43,6 +43,16 @@ def test_join_equals_brute_force(spark):
     assert [r.component_id for r in got] == components(len(texts), links)
 
 
+def test_one_document_of_each_group_stays(spark):
+    texts = near_copies(40)
+    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, component_id int")
+    groups = {r.doc_id: r.component_id for r in join.near_duplicate_groups(docs.drop("component_id")).collect()}
+    kept = join.drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    stay = [groups[r.doc_id] for r in kept.collect()]
+    assert sorted(stay) == sorted(set(groups.values())) and len(stay) < len(texts)
+
+
 def test_linked_sets_share_a_signature():
     chance = np.random.default_rng(2)
     for size in [*range(1, 60), 200, 1000]:
@@ -142,7 +152,7 @@ def test_language_model_equals_counting(spark):
         assert (row.n_tokens, row.train_tokens) == (len(own), total)
         assert row.n_known == sum(words[w] > 0 for w in own)
         assert math.isclose(row.base_score, sum(math.log10(share(w)) for w in own), abs_tol=1e-6)
-        exact = sum(math.log10(weight * pairs[p] / seen.get(p[0], 1) + (1 - weight) * share(p[1]))
+        exact = sum(math.log10(weight * pairs[p] / seen[p[0]] + (1 - weight) * share(p[1]) if p[0] in seen else share(p[1]))
                     for p in zip(["^", *own], own))
         assert abs(row.score - exact) <= 0.1 * len(own)  # quantised to 256 levels
     empty = language_model.fit_language_model(docs.limit(0))
