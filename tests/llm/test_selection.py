@@ -1,8 +1,10 @@
 """Deduplication, quality rules, sharding and classifiers on small made-up documents."""
 
 import re
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,7 +91,15 @@ def test_shards_match_the_mixture(spark, tmp_path, repeated):
     assert all(3 <= per_source[s, "b"] <= 6 for s in shards)
 
 
-def labelled(spark, good, bad, count=160):
+def missed(scores, truth, limit, folds, fold):
+    """Share of the held-out documents of either class on the wrong side of ``limit``, whichever is larger."""
+    held_out = [i for i in range(len(truth)) if zlib.crc32(str(i).encode()) % folds == fold]
+    wrong = {c: [(scores[i] >= limit) != bool(c) for i in held_out if truth[i] == c] for c in (0, 1)}
+    assert min(map(len, wrong.values())) >= 15
+    return max(sum(w) / len(w) for w in wrong.values())
+
+
+def labelled(spark, good, bad, count=600):
     """Every fifth document is of the second kind."""
     filler = lambda i: " ".join(f"w{(i * 31 + k * k * 7) % 211}" for k in range(40))
     docs = documents(spark, [(bad if i % 5 == 0 else good)(filler(i)) for i in range(count)])
@@ -102,7 +112,7 @@ def test_toxicity_on_held_out_documents(spark):
     labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
     model = toxicity.fit_toxicity(docs, labels)
     got = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
-    assert sum((got[i] >= 0.5) == bool(t) for i, t in enumerate(toxic)) >= 0.95 * len(toxic)
+    assert missed(got, toxic, 0.5, folds=5, fold=0) <= 0.05
     assert toxicity.drop_toxic(docs, model).columns == docs.columns
     assert 0 <= model.score(None) < 0.5 and model.score("unseen") == model.score("")
     unlabelled = toxicity.fit_toxicity(docs, labels.limit(0))
@@ -114,10 +124,22 @@ def test_quality_model_on_held_out_documents(spark):
     labels = spark.createDataFrame([(i, 1 - b) for i, b in enumerate(bad)], "doc_id long, quality int")
     model = quality_model.fit_quality(docs, labels)
     got = {r.doc_id: r.score for r in quality_model.score_quality(docs, model).collect()}
-    assert sum((got[i] >= 0.7) != bool(b) for i, b in enumerate(bad)) >= 0.95 * len(bad)
+    assert missed(got, [1 - b for b in bad], 0.7, folds=4, fold=2) <= 0.05
     assert 0 <= model.score(None) <= 1
 
 
+def test_factorisation_machine_equals_the_sum_over_pairs():
+    chance, model = np.random.default_rng(1), quality_model.FactorisationMachine()
+    model.bias, model.weights = chance.normal(size=1), chance.normal(size=quality_model.FEATURES)
+    model.factors = chance.normal(size=model.factors.shape)
+    for text in ("", "one two two three!", " ".join(f"w{i}" for i in range(60))):
+        index, value = quality_model.features(text)
+        pairs = sum(model.factors[index[i]] @ model.factors[index[j]] * value[i] * value[j]
+                    for i in range(len(index)) for j in range(i))
+        margin = model.bias[0] + model.weights[index] @ value + pairs
+        assert np.isclose(model.score(text), 1 / (1 + np.exp(-np.clip(margin, -30, 30))), atol=1e-9)
+
+
 def test_quality_model_learns_from_the_recorded_length(spark):
     docs, long = labelled(spark, lambda t: t, lambda t: t)
     docs = docs.withColumn("chars", F.when(F.col("doc_id") % 5 == 0, 100_000).otherwise(10))

@@ -53,10 +53,15 @@ def test_fast_encoder_equals_tokenizers(ranks):
 
 def test_packing_places_every_token_once(spark, ranks):
     texts = TEXTS + ["word " * n for n in range(1, 700, 13)]
-    docs = spark.createDataFrame([(i % 60, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pieces = packing.pack_documents(docs, ranks, capacity=128).collect()
     encode = rank_encoder(ranks)
-    assert sum(p.length for p in pieces) == sum(len(encode(t or "")) + 1 for t in texts)
+    ids = {}
+    for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
+        assert p.start == len(ids.setdefault(p.doc_id, []))
+        ids[p.doc_id] += np.frombuffer(p.ids, "<u4").tolist()
+    assert ids == {i: [*encode(t or ""), 0] for i, t in enumerate(texts)}
+    assert packing.pack_documents(docs.unionByName(docs), ranks, capacity=128).count() == 2 * len(pieces)
     sequences = {}
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
         assert p.offset == sequences.get(p.sequence_id, 0) and len(p.ids) == 4 * p.length
