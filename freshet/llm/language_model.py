@@ -187,6 +187,10 @@ def _pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return context.astype(U) << U(32) | word.astype(U)
 
 
+def _pair_words(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (keys >> U(32)).astype(np.int64), (keys & U(2 ** 32 - 1)).astype(np.int64)
+
+
 def _pair_parts(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((mix(keys) >> U(32)) * U(parts) >> U(32)).astype(np.int64)
 
@@ -238,7 +242,7 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def build(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
         vocabulary, _ = _open(model)
-        context, word = (keys >> U(32)).astype(np.int64), (keys & U(2 ** 32 - 1)).astype(np.int64)
+        context, word = _pair_words(keys)
         often = PAIR_WEIGHT * counts / vocabulary.counts_of(context)
         smoothed = often + (1 - PAIR_WEIGHT) * 10 ** vocabulary.log_frequency(vocabulary.counts_of(word))
         return Successors.encode(context, word, np.log10(smoothed))
@@ -262,13 +266,17 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
             ids, counts = vocabulary.look_up(tokens)
             context, times = vocabulary.contexts(ids, counts, starts)
             base = vocabulary.log_frequency(counts)
-            part = _pair_parts(_pair_keys(context, ids), model.parts)
-            order = np.argsort(part.astype(np.int32), kind="stable")
+            # Each pair is looked up once, in the order in which the parts hold them.
+            pairs, back = np.unique(_pair_keys(context, ids), return_inverse=True)
+            part = _pair_parts(pairs, model.parts).astype(np.min_scalar_type(model.parts))
+            order = np.argsort(part, kind="stable")
             edges = np.searchsorted(part[order], np.arange(model.parts + 1))
-            log_p = np.full(len(tokens), np.nan)
+            first, second = _pair_words(pairs[order])
+            found = np.full(len(pairs), np.nan)
             for number, trie in parts.items():
-                rows = order[edges[number]:edges[number + 1]]
-                log_p[rows] = trie.log_probability(context[rows], ids[rows])
+                rows = slice(edges[number], edges[number + 1])
+                found[order[rows]] = trie.log_probability(first[rows], second[rows])
+            log_p = found[back]
             log_p = np.where(np.isnan(log_p), base + np.where(times > 0, np.log10(1 - PAIR_WEIGHT), 0), log_p)
             lengths = np.diff(np.append(starts, len(tokens)))
             yield pa.RecordBatch.from_arrays(
