@@ -244,9 +244,12 @@ class SnapshotTable:
         """Replace the partition ``period`` with ``df``, which may read this table.
 
         A period without rows is dropped, so the stored periods are those with data.
+        A new period is written once, without the copy that protects replaced rows.
         Returns the number of rows.
         """
         rows = df.withColumn(RUN, F.lit(period).cast("int")).withColumn("_run_id", F.lit(run_id))
+        if period not in self.periods():
+            return self.stored.add(rows)
         return self.stored.replace(rows, [(period,)]).get((period,), 0)
 
     def drop_periods(self, periods: Sequence[int]) -> None:

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from freshet.operators.finance import (RUN, SNAPSHOT_COLUMNS, SnapshotTable, apply_retention, drop_stale_forecasts,
                                        load_period, pick_by_ledger_type, restate_rates)
+from freshet.operators.stored import StoredTable
 from freshet.plans import finance as fi
 from freshet.session import new_database
 from tests.oracle import assert_matches
@@ -90,6 +91,23 @@ def test_load_outcomes_and_retention(spark):
     assert apply_retention(table) == []
 
 
+def test_new_periods_are_written_once(spark, monkeypatch):
+    def no_copy(*_):
+        raise AssertionError("nothing stored is replaced, so no copy is needed")
+
+    monkeypatch.setattr(StoredTable, "replace", no_copy)
+    schema = ", ".join(f"`{c}` string" if c != RUN else f"`{c}` int" for c in SNAPSHOT_COLUMNS)
+    first = spark.createDataFrame([tuple([202501] + [f"v{i}"] * (len(SNAPSHOT_COLUMNS) - 1)) for i in (1, 1, 2)], schema)
+    table = SnapshotTable(spark, f"{new_database(spark, 'test_new_periods')}.snap")
+    assert load_period(table, first, 202501) == "first_load"
+    # What a load that was stopped while its files were moved into place leaves behind.
+    table.read(202501).drop(RUN).write.parquet(f"{table.stored.location}/{RUN}=202502")
+    assert load_period(table, table.read(202501).filter("GSV = 'v2'"), 202502) == "append"
+    assert load_period(table, first.limit(0), 202503) == "append"
+    assert {r[0]: r[1] for r in table.read().groupBy(RUN).count().collect()} == {202501: 3, 202502: 1}
+    assert [r[0] for r in table.runs().orderBy("load_order").select("rows_written").collect()] == [3, 1, 0]
+
+
 @pytest.mark.parametrize("inc,ex,iv,ev,want", [
     ("Actual", "Actual", 1, None, None), ("Actual", "Forecast", None, 2, None),
     ("Forecast", "Forecast", 1, 2, 1), ("Forecast", "Actual", None, 2, 2),
